@@ -40,7 +40,9 @@ def build_session(master: str | None = None, app_name: str = "storeshelf",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder; a fresh local one only when none is configured."""
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir()
+    current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = tempfile.mkdtemp(prefix="storeshelf-ckpt-")
     sc.setCheckpointDir(current)
