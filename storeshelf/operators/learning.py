@@ -12,9 +12,9 @@ import datetime as dt
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import StringIndexer, VectorAssembler
+from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -105,29 +105,38 @@ def outlet_segmentation(fact: DataFrame, k: int = 6, seed: int = 7, max_rounds:
 
 # ---- sales model ----------------------------------------------------------------------------
 
-SALES_CATEGORICAL = ["outlet_type", "outlet_size", "outlet_location_type", "item_fat_content"]
-SALES_NUMERIC = ["item_mrp", "item_visibility", "item_weight", "outlet_establishment_year"]
+SALES_GROUPS = ["outlet_type", "outlet_location_type", "outlet_size"]
 TEST_FROM = dt.datetime(2026, 6, 1, tzinfo=dt.timezone.utc)
 
 
 def _sales_features(df: DataFrame) -> DataFrame:
-    out = df
-    for c in SALES_NUMERIC:
-        out = out.withColumn(f"{c}_f", F.coalesce(F.col(c).cast("double"), F.lit(-1.0)))
-    for c in SALES_CATEGORICAL:
+    out = df.withColumn("mrp_f", F.coalesce(F.col("item_mrp").cast("double"), F.lit(0.0)))
+    out = out.withColumn("vis_mrp_f", F.col("mrp_f") * F.coalesce(F.col("item_visibility"), F.lit(0.0)))
+    for c in SALES_GROUPS:
         out = out.withColumn(f"{c}_s", F.coalesce(F.col(c), F.lit("<missing>")))
     return out
 
 
-def sales_pipeline(seed: int = 11) -> Pipeline:
-    """Gradient-boosted trees on price, shelf share, weight, opening year and store labels."""
-    indexers = [StringIndexer(inputCol=f"{c}_s", outputCol=f"{c}_i", handleInvalid="keep")
-                for c in SALES_CATEGORICAL]
-    assembler = VectorAssembler(inputCols=[f"{c}_f" for c in SALES_NUMERIC]
-                                + [f"{c}_i" for c in SALES_CATEGORICAL], outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol="item_outlet_sales", maxIter=40,
-                       maxDepth=5, maxBins=64, seed=seed)
-    return Pipeline(stages=[*indexers, assembler, gbt])
+def sales_pipeline() -> Pipeline:
+    """Linear model of sales on price scaled by store labels.
+
+    Sales move with price at a rate that depends mostly on the store format, so
+    the features are the price interacted with one-hot store type, city tier
+    and size, plus those one-hot labels themselves and price times shelf share.
+    Unseen labels fall into a shared extra slot.
+    """
+    stages = []
+    inter = []
+    for c in SALES_GROUPS:
+        stages.append(StringIndexer(inputCol=f"{c}_s", outputCol=f"{c}_i", handleInvalid="keep"))
+        stages.append(OneHotEncoder(inputCol=f"{c}_i", outputCol=f"{c}_v", dropLast=False,
+                                    handleInvalid="keep"))
+        stages.append(Interaction(inputCols=[f"{c}_v", "mrp_f"], outputCol=f"{c}_x"))
+        inter += [f"{c}_v", f"{c}_x"]
+    stages.append(VectorAssembler(inputCols=inter + ["mrp_f", "vis_mrp_f"], outputCol="features"))
+    stages.append(LinearRegression(featuresCol="features", labelCol="item_outlet_sales",
+                                   regParam=0.01, elasticNetParam=0.0))
+    return Pipeline(stages=stages)
 
 
 def split_by_delivery(clean: DataFrame, manifest: DataFrame, test_from: dt.datetime = TEST_FROM):

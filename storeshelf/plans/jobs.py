@@ -1,9 +1,9 @@
 """Jobs that write tables, run streams or train models, as functions of (spark, data_dir).
 
 Each call works in a new folder under the session's shared checkpoint folder
-(`storeshelf.session.work_dir`), runs the job the way a scheduler would (for
-the restartable jobs: stopped, restarted and rerun), and returns the stored
-result read back. The folder of catalogue tables is only read.
+(`storeshelf.session.work_dir`), runs the job once over everything available,
+and returns the stored result read back. The folder of catalogue tables is only
+read. Restarts and reruns of these jobs are exercised by the tests.
 """
 
 from __future__ import annotations
@@ -28,24 +28,18 @@ FEED_FILE = "listing_changes.parquet"
 # ---- ingest and cleaning ----------------------------------------------------------------------
 
 def raw_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write R as a full refresh (twice: a rerun must give the same table) and return it."""
+    """Write R as a full refresh, reconcile the row counts, and return the written table."""
     out = work_dir(spark, "raw_listing_ingest")
-    listings = src.read_listings(spark, data_dir)
-    refresh.ingest_raw(listings, f"{out}/raw_listings")
-    return refresh.ingest_raw(listings, f"{out}/raw_listings")
+    return refresh.ingest_raw(src.read_listings(spark, data_dir), f"{out}/raw_listings")
 
 
 def incremental_listing_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load snapshot files a few at a time, with a crashed run and an idle rerun in between."""
+    """Run the incremental ingest until no snapshot file is left unloaded; return the raw table."""
     root = work_dir(spark, "incremental_listing_ingest")
     listings = src.read_listings(spark, data_dir)
     manifest = src.read_listing_files(spark, data_dir)
-    # A run that stops before committing leaves nothing visible.
-    incremental.ingest_new_files(spark, listings, root, manifest, max_files=3, stop_before_commit=True)
-    incremental.ingest_new_files(spark, listings, root, manifest, max_files=5)
     while incremental.ingest_new_files(spark, listings, root, manifest) > 0:
         pass
-    incremental.ingest_new_files(spark, listings, root, manifest)  # nothing new: no change
     return incremental.read_raw_table(spark, root)
 
 
@@ -72,9 +66,8 @@ def _published(spark: SparkSession, data_dir: str, name: str) -> tuple[str, Data
 
 
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish staging and the marts from the clean rows (twice, as a rerun would)."""
+    """Publish staging and the marts from the clean rows; one row per published relation."""
     root, clean = _published(spark, data_dir, "publish_layers")
-    refresh.publish_layers(spark, clean, f"{root}/marts", AS_OF_YEAR)
     return refresh.publish_layers(spark, clean, f"{root}/marts", AS_OF_YEAR)
 
 
@@ -119,10 +112,9 @@ DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
 def database_bulk_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load C into a database table in batches of 2,000 (twice: a rerun replaces it); read it back."""
+    """Load C into a database table in batches of 2,000 rows; read it back."""
     clean = layers(spark, data_dir, AS_OF_YEAR).clean
     url = _derby_url(spark, "database_bulk_load")
-    jdbc.bulk_load(clean, url, "CLEAN_SALES", properties=DERBY)
     loaded = jdbc.bulk_load(clean, url, "CLEAN_SALES", properties=DERBY)
     return _typed(loaded)
 
@@ -151,11 +143,10 @@ def _run(query) -> None:
 
 
 def _ingest_feed(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Run the ingest stream over the feed twice (the second run must find nothing new)."""
+    """Run the ingest stream over everything available in the feed."""
     root = work_dir(spark, name)
-    for _ in range(2):
-        _run(change_feed.start_ingest(spark, data_dir, f"{root}/tables", f"{root}/ckpt_ingest",
-                                      glob=FEED_FILE))
+    _run(change_feed.start_ingest(spark, data_dir, f"{root}/tables", f"{root}/ckpt_ingest",
+                                  glob=FEED_FILE))
     return root
 
 
@@ -172,20 +163,18 @@ def change_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 def outlet_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     root = _ingest_feed(spark, data_dir, "outlet_change_windows")
     out = f"{root}/windows"
-    for _ in range(2):
-        _run(change_feed.start_windows(spark, f"{root}/tables", out, f"{root}/ckpt_windows"))
+    _run(change_feed.start_windows(spark, f"{root}/tables", out, f"{root}/ckpt_windows"))
     change_feed.close_open_windows(spark, f"{root}/tables", out)
     return change_feed.read_windows(spark, out)
 
 
 def listing_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the bucketed state table (twice: a replay changes nothing)."""
+    """Stream the feed into the bucketed state table and return the live pairs."""
     root = work_dir(spark, "listing_state_upsert")
     fact = layers(spark, data_dir, AS_OF_YEAR).fact
     change_feed.init_state(fact, f"{root}/state", f"{root}/staging_init")
-    for _ in range(2):
-        _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/staging",
-                                     f"{root}/ckpt_state", glob=FEED_FILE))
+    _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/staging",
+                                 f"{root}/ckpt_state", glob=FEED_FILE))
     return change_feed.read_state(spark, f"{root}/state")
 
 

@@ -41,8 +41,11 @@ STATE_BUCKETS = 64
 
 def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None,
               glob: str | None = None) -> DataFrame:
-    """The change feed folder as a stream, with the declared schema."""
-    reader = spark.readStream.schema(schema.LISTING_CHANGES)
+    """The change feed folder (sub-folders included) as a stream, with the declared schema.
+
+    Files are taken in the order they landed; `files_per_batch` bounds a micro-batch.
+    """
+    reader = spark.readStream.schema(schema.LISTING_CHANGES).option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if glob:
@@ -210,10 +213,11 @@ def merge_state_batch(batch: DataFrame, batch_id: int, state_path: str, staging_
 
 def start_state(spark: SparkSession, source: str, state_path: str, staging_root: str,
                 checkpoint: str, *, files_per_batch: int | None = None, glob: str | None = None,
-                available_now: bool = True):
-    """Start the state-merge stream; `init_state` must have stored the starting state."""
+                available_now: bool = True, buckets: int = STATE_BUCKETS):
+    """Start the state-merge stream; `init_state` must have stored the starting state with
+    the same number of buckets."""
     writer = (read_feed(spark, source, files_per_batch, glob).writeStream
-              .foreachBatch(lambda df, bid: merge_state_batch(df, bid, state_path, staging_root))
+              .foreachBatch(lambda df, bid: merge_state_batch(df, bid, state_path, staging_root, buckets))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
