@@ -125,8 +125,8 @@ def clean_listings(raw: DataFrame, *, approximate_median: bool = False) -> DataF
     items = item_type_statistics(raw, approximate_median=approximate_median).select(
         F.col("item_type").alias("__it"), F.col("median_weight").alias("__median_weight"),
         F.col("mean_positive_visibility").alias("__pos_mean"))
-    outlets = outlet_type_statistics(raw).select(
-        F.col("outlet_type").alias("__ot"), F.col("modal_size").alias("__modal_size"))
+    outlets = group_mode(raw, "outlet_size", "outlet_type").select(
+        F.col("outlet_type").alias("__ot"), F.col("mode_outlet_size").alias("__modal_size"))
 
     joined = (raw.join(items, raw["item_type"] == items["__it"], "left")
               .join(outlets, raw["outlet_type"] == outlets["__ot"], "left"))

@@ -19,9 +19,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when its files give fewer splits than there are cores.
+
+    A large table arrives as many files and row groups, one task each, and is
+    returned unchanged. A small table stored as a single row group would
+    otherwise run its whole map side in one task; it is redistributed round-robin.
+    """
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows as delivered, read with the declared schema."""
-    return spark.read.schema(schema.LISTINGS_SOURCE).parquet(table_path(data_dir, "listings"))
+    return spread(spark.read.schema(schema.LISTINGS_SOURCE).parquet(table_path(data_dir, "listings")))
 
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +45,7 @@ def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed as a static table."""
-    return spark.read.schema(schema.LISTING_CHANGES).parquet(table_path(data_dir, "listing_changes"))
+    return spread(spark.read.schema(schema.LISTING_CHANGES).parquet(table_path(data_dir, "listing_changes")))
 
 
 def read_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,10 +44,26 @@ def duckdb_rows(sql: str, data_dir: str, tables=("listings", "listing_files", "l
     return con.execute(sql).fetchall()
 
 
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-7, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(p, q) for p, q in zip(x, y))
+    return x == y
+
+
+def _sort_key(row):
+    return tuple((0, "") if v is None else (1, f"{v:.5g}" if isinstance(v, float) else repr(v)) for v in row)
+
+
 def diff(spark_rows, ref_rows, digits: int = 9) -> str:
     a, b = normalize(spark_rows, digits), normalize(ref_rows, digits)
     if a == b:
         return ""
+    # Floating-point sums may differ in the last digits with the order of addition.
+    xs, ys = sorted(a.elements(), key=_sort_key), sorted(b.elements(), key=_sort_key)
+    if len(xs) == len(ys) and all(_close(x, y) for x, y in zip(xs, ys)):
+        return ""
     only_a = list((a - b).elements())[:5]
     only_b = list((b - a).elements())[:5]
     return (f"spark rows {sum(a.values())}, reference rows {sum(b.values())}\n"
