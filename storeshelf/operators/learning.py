@@ -84,14 +84,22 @@ def outlet_segmentation(fact: DataFrame, k: int = 6, seed: int = 7, max_rounds:
                                 ["cluster"] + [f"c_{c}" for c in SEGMENT_FEATURES])
     assigned = _assign(points, cdf).persist()
     for _ in range(max_rounds):
-        new_centres = _centres(assigned).persist()
+        new_centres = _centres(assigned)
+        n_centres = new_centres.count()
+        if n_centres < k_eff:
+            # A cluster lost all its members: the store farthest from its centre
+            # starts a new one, so the partition keeps k non-empty clusters.
+            far = assigned.orderBy(F.col("distance").desc(), "outlet_id").limit(1)
+            new_centres = new_centres.unionByName(far.select(
+                F.lit(int(assigned.agg(F.max("cluster")).collect()[0][0]) + 1).alias("cluster"),
+                *[F.col(c).alias(f"c_{c}") for c in SEGMENT_FEATURES]))
+        new_centres = new_centres.persist()
         reassigned = _assign(points, new_centres).persist()
         moved = (reassigned.alias("a").join(assigned.alias("b"), "outlet_id")
                  .where(F.col("a.cluster") != F.col("b.cluster")).count())
         assigned.unpersist()
         assigned = reassigned
-        cdf = new_centres
-        if moved == 0:
+        if moved == 0 and n_centres >= k_eff:
             break
     # Renumber the non-empty clusters 0..k-1 in order of their smallest member
     # (a window over at most k rows).
