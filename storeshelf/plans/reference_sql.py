@@ -566,3 +566,23 @@ REFERENCE_SQL = {
     "outlet_change_windows": OUTLET_CHANGE_WINDOWS,
     "fact_incremental_merge": FACT_INCREMENTAL_MERGE,
 }
+
+
+def _describe_numeric(c: str) -> str:
+    return (f"SELECT '{c}' AS column_name, 'numeric' AS kind, count({c}) AS count, avg({c}) AS mean, "
+            f"CASE WHEN count({c}) > 1 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min, "
+            f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
+            f"CAST(max({c}) AS DOUBLE) AS max, NULL AS unique, NULL AS freq FROM raw")
+
+
+def _describe_text(c: str) -> str:
+    return (f"SELECT '{c}' AS column_name, 'text' AS kind, count({c}) AS count, NULL, NULL, NULL, NULL, NULL, "
+            f"NULL, NULL, count(DISTINCT {c}) AS unique, "
+            f"(SELECT max(n) FROM (SELECT count(*) AS n FROM raw WHERE {c} IS NOT NULL GROUP BY {c})) AS freq "
+            f"FROM raw")
+
+
+# Summary statistics per raw data column, without the most frequent value itself
+# (which value wins a tie is left open, so it is checked through its frequency).
+PROFILE_DESCRIBE_WITHOUT_TOP = _with(LAYERS) + _union(
+    [_describe_numeric(c) if c in schema.NUMERIC_COLUMNS else _describe_text(c) for c in schema.DATA_COLUMNS])
