@@ -23,6 +23,19 @@ class LoadMismatchError(RuntimeError):
         self.table, self.expected, self.loaded = table, expected, loaded
 
 
+def load_reconciliation(source: DataFrame, loaded: DataFrame) -> DataFrame:
+    """One row comparing rows read with rows loaded: source_rows, loaded_rows, status.
+
+    status is 'complete' when the counts agree and 'partial' otherwise. Both
+    counts are one-row aggregates, so the comparison is a cross join of two rows.
+    """
+    from pyspark.sql import functions as F
+    s = source.agg(F.count(F.lit(1)).alias("source_rows"))
+    t = loaded.agg(F.count(F.lit(1)).alias("loaded_rows"))
+    return s.crossJoin(t).withColumn(
+        "status", F.when(F.col("source_rows") == F.col("loaded_rows"), "complete").otherwise("partial"))
+
+
 def full_refresh(df: DataFrame, path: str, *, expected_rows: int | None = None,
                  name: str | None = None) -> DataFrame:
     """Overwrite the Parquet table at `path` with `df` and return the table as read back.

@@ -160,6 +160,11 @@ def test_jdbc_round_trip_with_null_slices(spark):
     assert bag(scanned.select(*cols)) == bag(clean)
     with pytest.raises(ValueError):
         jdbc.bulk_load(clean, url, "T1", properties=props, batch_rows=5000)
+    n = jdbc.read_query(spark, url, "SELECT COUNT(*) AS N FROM T1", props).collect()[0][0]
+    assert n == 4
+    rec = tables.load_reconciliation(clean, scanned).collect()[0]
+    assert (rec.source_rows, rec.loaded_rows, rec.status) == (4, 4, "complete")
+    assert tables.load_reconciliation(clean, scanned.limit(1)).collect()[0].status == "partial"
 
 
 @pytest.fixture(scope="module")
