@@ -511,6 +511,20 @@ FROM st s JOIN dim_product d ON s.item_id = d.item_id JOIN dim_outlet o ON s.out
 LEFT JOIN fact f ON f.item_id = s.item_id AND f.outlet_id = s.outlet_id
 """
 
+_SOURCE_DATA = ", ".join(f'"{f.name}"' for f in schema.LISTINGS_SOURCE.fields if f.name != "source_file")
+
+RESENT_FILE_DETECTION = f"""
+WITH fp AS (SELECT source_file AS file_name, list_sort(list(CAST(ROW({_SOURCE_DATA}) AS VARCHAR))) AS fp
+            FROM listings GROUP BY source_file),
+     rec AS (SELECT file_name, min(received_at) AS received_at FROM listing_files GROUP BY file_name),
+     f AS (SELECT fp.file_name, fp.fp, rec.received_at FROM fp LEFT JOIN rec ON fp.file_name = rec.file_name),
+     g AS (SELECT file_name, count(*) OVER (PARTITION BY fp) AS group_size,
+                  first_value(file_name) OVER (PARTITION BY fp ORDER BY received_at NULLS LAST, file_name
+                                               ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS first_file
+           FROM f)
+SELECT file_name, group_size, first_file, file_name <> first_file AS is_resend FROM g WHERE group_size >= 2
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "listing_cleaning": CLEAN_LISTINGS,
@@ -558,6 +572,7 @@ REFERENCE_SQL = {
     "filter_equals": FILTER_EQUALS,
     "union_all_relations": UNION_ALL_RELATIONS,
     "file_load_reconciliation": FILE_LOAD_RECONCILIATION,
+    "resent_file_detection": RESENT_FILE_DETECTION,
     "change_stream_ingest": CHANGE_STREAM_INGEST,
     "change_quarantine": CHANGE_QUARANTINE,
     "listing_state_upsert": LISTING_STATE_UPSERT,

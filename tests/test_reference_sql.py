@@ -56,6 +56,7 @@ QUERY_FUNCTIONS = {
     "filter_equals": queries.filter_equals,
     "union_all_relations": queries.union_all_relations,
     "file_load_reconciliation": queries.file_load_reconciliation,
+    "resent_file_detection": queries.resent_file_detection,
     "change_stream_ingest": jobs.change_stream_ingest,
     "change_quarantine": jobs.change_quarantine,
     "listing_state_upsert": jobs.listing_state_upsert,
