@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeshelf import schema
-from storeshelf.operators import approx, changes, learning, profiling, quality
+from storeshelf.operators import approx, changes, learning, models, profiling, quality
 from storeshelf.plans import refresh
 from storeshelf.plans.marts import layers, layers_from_raw
 from storeshelf.plans.queries import AS_OF_YEAR
@@ -179,24 +179,35 @@ def listing_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the fact bucketed, stream the state, then rewrite only the fact buckets that changed."""
+    """Store the marts (the fact bucketed by key), stream the changes into the state, then
+    rewrite only the fact buckets that hold a changed pair."""
     root = work_dir(spark, "fact_incremental_merge")
     L = layers(spark, data_dir, AS_OF_YEAR)
+    products = tables.full_refresh(L.dim_product, f"{root}/dim_product")
+    outlets = tables.full_refresh(L.dim_outlet, f"{root}/dim_outlet")
     fact_path = f"{root}/fact_sales"
     buckets = change_feed.STATE_BUCKETS
     key_bucket = tables.bucket_of(F.col("item_id"), F.col("outlet_id"), buckets=buckets)
-    L.fact.withColumn("bucket", key_bucket).write.mode("overwrite").partitionBy("bucket").parquet(fact_path)
+    (models.fact_listings(L.staged, products, outlets).withColumn("bucket", key_bucket)
+     .write.mode("overwrite").partitionBy("bucket").parquet(fact_path))
     stored = spark.read.parquet(fact_path)
-    change_feed.init_state(stored.drop("bucket"), f"{root}/state", f"{root}/staging_init")
+    change_feed.init_state(stored.drop("bucket"), f"{root}/state", f"{root}/staging_init", buckets)
     _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/staging",
-                                 f"{root}/ckpt_state", glob=FEED_FILE))
-    state = spark.read.parquet(f"{root}/state")
+                                 f"{root}/ckpt_state", glob=FEED_FILE, buckets=buckets))
+    merge_changed_buckets(spark, f"{root}/state", fact_path, products, outlets, f"{root}/staging_fact")
+    return spark.read.parquet(fact_path).drop("bucket")
+
+
+def merge_changed_buckets(spark: SparkSession, state_path: str, fact_path: str, products: DataFrame,
+                          outlets: DataFrame, staging: str) -> None:
+    """Rewrite the fact buckets that hold a pair touched by a change; other buckets stay as written."""
+    state = spark.read.parquet(state_path)
     touched = state.where(F.col("last_event_id").isNotNull()).select("bucket").distinct()
     live = state.where(~F.col("deleted")).join(touched, "bucket", "left_semi").drop("bucket", "deleted")
-    old = stored.join(touched, "bucket", "left_semi").drop("bucket")
-    merged = changes.merge_fact(live, old, L.dim_product, L.dim_outlet).withColumn("bucket", key_bucket)
-    tables.overwrite_buckets(merged, fact_path, f"{root}/staging_fact")
-    return spark.read.parquet(fact_path).drop("bucket")
+    old = spark.read.parquet(fact_path).join(touched, "bucket", "left_semi").drop("bucket")
+    key_bucket = tables.bucket_of(F.col("item_id"), F.col("outlet_id"), buckets=change_feed.STATE_BUCKETS)
+    merged = changes.merge_fact(live, old, products, outlets).withColumn("bucket", key_bucket)
+    tables.overwrite_buckets(merged, fact_path, staging)
 
 
 # ---- estimates ---------------------------------------------------------------------------------

@@ -1,4 +1,7 @@
-"""Jobs that write, stream or train: reruns, stops and restarts, and checks against brute force."""
+"""Jobs that write, stream or train: reruns, stops and restarts, and checks against brute force.
+
+The catalogue rows and change events built here are made up for the tests.
+"""
 
 import datetime as dt
 import os
