@@ -67,7 +67,9 @@ def union_all_relations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.filter_equals(src.raw_listings(spark, data_dir), "outlet_type", "Supermarket Type1")
+    """R rows of one store type; the equality is pushed to the Parquet scan."""
+    return models.filter_equals(src.raw_listings_where_equal(spark, data_dir, "outlet_type", "Supermarket Type1"),
+                                "outlet_type", "Supermarket Type1")
 
 
 def outlet_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -307,7 +309,10 @@ def listing_state(spark, data_dir):
 
 
 def listing_as_of(spark, data_dir):
-    return changes.listing_state(layers(spark, data_dir, AS_OF_YEAR).fact, _valid(spark, data_dir),
+    """State as of AS_OF_TIME. Copies of a change share its event time, so the cut is
+    applied to the feed itself and reaches the Parquet scan as a pushed filter."""
+    feed = src.read_listing_changes(spark, data_dir).where(F.col("event_time") <= F.lit(AS_OF_TIME))
+    return changes.listing_state(layers(spark, data_dir, AS_OF_YEAR).fact, changes.valid_changes(feed),
                                  as_of=AS_OF_TIME)
 
 

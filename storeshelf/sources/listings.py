@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeshelf import schema
-from storeshelf.functions.values import null_if_missing_token, null_if_nan
+from storeshelf.functions.values import MISSING_TOKENS, null_if_missing_token, null_if_nan
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -74,6 +74,21 @@ def normalize_raw(listings: DataFrame) -> DataFrame:
     return listings.select(*cols)
 
 
+def raw_listings_where_equal(spark: SparkSession, data_dir: str, column: str, value) -> DataFrame:
+    """R rows whose `column` equals `value` exactly, with the test applied at the scan.
+
+    In R a missing-value token has become NULL, which equals nothing, so for
+    any other value the same test on the delivered column selects the same
+    rows; applied there it reaches the Parquet reader as a pushed filter and
+    skips row groups whose statistics exclude the value.
+    """
+    source = {f.name.lower(): f.name for f in schema.LISTINGS_SOURCE.fields}[column]
+    listings = spark.read.schema(schema.LISTINGS_SOURCE).parquet(table_path(data_dir, "listings"))
+    if isinstance(value, str) and value in MISSING_TOKENS:
+        return normalize_raw(listings.where(F.lit(False)))
+    return normalize_raw(spread(listings.where(F.col(source) == F.lit(value))))
+
+
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """R straight from the snapshot table, without writing it."""
     return normalize_raw(read_listings(spark, data_dir))
