@@ -25,6 +25,7 @@ from pyspark.sql.window import Window
 
 
 def _running_counts(group_cols: list[str]):
+    # A closure, so that it is shipped to the Python workers by value (pandas only).
     def run(batches):
         # Rows arrive sorted by (group..., v) within the partition; carry totals across batches.
         carry: dict = {}

@@ -2,12 +2,11 @@
 
 Three streaming jobs read the feed (Parquet files landing in a folder):
 
-  ingest    keeps each event_id once (earliest arrival), sets malformed
-            changes aside with a reason, and appends the rest to a change
-            table. Each micro-batch is written to its own batch folder with
-            overwrite, so a batch replayed after a failure replaces its own
-            output; ids already written by earlier batches are dropped, so
-            redelivered copies never repeat.
+  ingest    keeps each event_id once (earliest arrival) with keyed state in
+            the streaming state store, sets malformed changes aside with a
+            reason, and appends the rest to a change table. Each micro-batch
+            is written to its own batch folder with overwrite, so a batch
+            replayed after a failure replaces its own output.
   windows   per store and UTC day of event time, counts upserts, deletes and
             distinct products changed, and the mean new price, accepting
             changes up to 24 hours late. Append mode emits each window once,
@@ -53,23 +52,40 @@ def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = No
     return reader.parquet(source)
 
 
-def _ids_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
-    if not fs.exists(spark, path):
-        return None
-    done = spark.read.parquet(path)
-    return done.where(F.col("batch_id") < batch_id).select("event_id")
+DEDUPED_SCHEMA = ("event_id bigint, event_time timestamp, arrival_time timestamp, op string, "
+                  "item_identifier string, outlet_identifier string, item_mrp double, item_visibility double")
+
+
+def deduplicated_feed(feed: DataFrame) -> DataFrame:
+    """Per event_id, the earliest-arriving copy, as keyed streaming state (update mode).
+
+    Each id is looked up in the state store of its own partition, so the cost
+    of a micro-batch grows with the batch, not with the history of the feed.
+    The state also records the first and the latest micro-batch time at which
+    the id was seen; an id is new in a micro-batch exactly when the two are
+    equal, which is how `ingest_batch` drops copies redelivered later. Batch
+    times are recorded in the checkpoint, so a replayed batch sees the same ones.
+    """
+    return (feed.withColumn("seen_at", F.current_timestamp()).groupBy("event_id")
+            .agg(F.min(F.struct("arrival_time", *changes.PAYLOAD)).alias("c"),
+                 F.min("seen_at").alias("first_seen"), F.max("seen_at").alias("last_seen")))
+
+
+def _new_in_batch(batch: DataFrame) -> DataFrame:
+    return (batch.where(F.col("first_seen") == F.col("last_seen"))
+            .select("event_id", "c.event_time", "c.arrival_time",
+                    *[f"c.{c}" for c in changes.PAYLOAD[1:]]))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, table_root: str) -> None:
-    """Process one micro-batch of the feed (see module docstring)."""
-    spark = batch.sparkSession
-    batch = batch.persist()
+    """Write one micro-batch of deduplicated changes: valid ones and quarantined ones.
+
+    Each batch goes to its own folder with overwrite, so a batch replayed after
+    a failure replaces exactly its own output.
+    """
+    batch = (_new_in_batch(batch) if "first_seen" in batch.columns else batch).persist()
     try:
-        classified = changes.classify_changes(changes.deduplicate_changes(batch))
-        for name in ("changes", "quarantine"):
-            seen = _ids_before(spark, f"{table_root}/{name}", batch_id)
-            if seen is not None:
-                classified = classified.join(seen, "event_id", "left_anti")
+        classified = changes.classify_changes(batch)
         valid = classified.where(F.col("reason").isNull()).drop("reason")
         bad = classified.where(F.col("reason").isNotNull()).drop("is_late")
         valid.write.mode("overwrite").parquet(f"{table_root}/changes/batch_id={batch_id}")
@@ -82,7 +98,8 @@ def start_ingest(spark: SparkSession, source: str, table_root: str, checkpoint:
                  files_per_batch: int | None = None, glob: str | None = None,
                  available_now: bool = True):
     """Start the ingest stream; returns the StreamingQuery."""
-    writer = (read_feed(spark, source, files_per_batch, glob).writeStream
+    stream = deduplicated_feed(read_feed(spark, source, files_per_batch, glob))
+    writer = (stream.writeStream.outputMode("update")
               .foreachBatch(lambda df, bid: ingest_batch(df, bid, table_root))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

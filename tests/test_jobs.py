@@ -114,7 +114,9 @@ def test_change_ingest_restarts_without_loss_or_repeats(spark, tmp):
     assert [(r.event_id, r.reason) for r in quarantine] == [(3, "bad_op")]
     # Replaying a finished batch replaces its own output and changes nothing.
     before = got
-    change_feed.ingest_batch(spark.read.parquet(f"{feed}/part-1"), 1, f"{root}/tables")
+    replay = spark.read.parquet(f"{root}/tables/changes/batch_id=1").drop("is_late")
+    batch1 = spark.createDataFrame(replay.collect(), change_feed.DEDUPED_SCHEMA)
+    change_feed.ingest_batch(batch1, 1, f"{root}/tables")
     assert bag(change_feed.read_change_table(spark, f"{root}/tables")) == before
 
 
