@@ -76,7 +76,7 @@ def outlet_segmentation(fact: DataFrame, k: int = 6, seed: int = 7, max_rounds:
         return spark.createDataFrame([], "outlet_id string, cluster int, distance double")
     vec = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="features").transform(points)
     if k_eff > 1:
-        model = KMeans(k=k_eff, seed=seed, maxIter=100, tol=0.0).fit(vec)
+        model = KMeans(k=k_eff, seed=seed, maxIter=30).fit(vec)
         centres = [list(map(float, c)) for c in model.clusterCenters()]
     else:
         centres = [[0.0] * len(SEGMENT_FEATURES)]
