@@ -56,6 +56,35 @@ def approx_median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers_from_raw(src.raw_listings(spark, data_dir), AS_OF_YEAR, approximate_median=True).clean
 
 
+# ---- the star schema as stored tables ----------------------------------------------------------
+
+def write_star_schema(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
+    """Write both dimensions and the fact as full refreshes; the fact is built from the stored
+    dimensions, so all three tables agree. Returns the stored tables."""
+    L = layers(spark, data_dir, AS_OF_YEAR)
+    products = tables.full_refresh(L.dim_product, f"{root}/dim_product")
+    outlets = tables.full_refresh(L.dim_outlet, f"{root}/dim_outlet")
+    fact = tables.full_refresh(models.fact_listings(L.staged, products, outlets), f"{root}/fact_sales")
+    return {"dim_product": products, "dim_outlet": outlets, "fact_sales": fact}
+
+
+def dim_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the product dimension as a full refresh and return the stored table."""
+    root = work_dir(spark, "dim_product")
+    return tables.full_refresh(layers(spark, data_dir, AS_OF_YEAR).dim_product, f"{root}/dim_product")
+
+
+def dim_outlet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the store dimension as a full refresh and return the stored table."""
+    root = work_dir(spark, "dim_outlet")
+    return tables.full_refresh(layers(spark, data_dir, AS_OF_YEAR).dim_outlet, f"{root}/dim_outlet")
+
+
+def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both dimensions and the fact (full refresh of all three); return the stored fact."""
+    return write_star_schema(spark, data_dir, work_dir(spark, "fact_listings"))["fact_sales"]
+
+
 # ---- publishing, reports and the nightly run --------------------------------------------------
 
 def _published(spark: SparkSession, data_dir: str, name: str) -> tuple[str, DataFrame]:

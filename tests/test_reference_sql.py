@@ -13,9 +13,9 @@ from storeshelf.plans.reference_sql import REFERENCE_SQL
 QUERY_FUNCTIONS = {
     "listing_cleaning": jobs.listing_cleaning,
     "staged_listings": queries.staged_listings,
-    "dim_product": queries.dim_product,
-    "dim_outlet": queries.dim_outlet,
-    "fact_listings": queries.fact_listings,
+    "dim_product": jobs.dim_product,
+    "dim_outlet": jobs.dim_outlet,
+    "fact_listings": jobs.fact_listings,
     "imputation_statistics": queries.imputation_statistics,
     "executive_kpis": queries.executive_kpis,
     "price_tier_breakdown": queries.price_tier_breakdown,
