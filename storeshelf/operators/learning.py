@@ -13,7 +13,6 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -281,7 +280,3 @@ def outlet_size_model(raw: DataFrame) -> DataFrame:
         "outlet_identifier", "predicted_size", F.col("holdout_accuracy").cast("double"),
         F.col("baseline_accuracy").cast("double"))
 
-
-def vector_column(df: DataFrame, col: str) -> DataFrame:
-    """Expand an ML vector column into an array of doubles (for storage or inspection)."""
-    return df.withColumn(col, vector_to_array(col))

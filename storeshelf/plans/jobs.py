@@ -201,7 +201,7 @@ def listing_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the bucketed state table and return the live pairs."""
     root = work_dir(spark, "listing_state_upsert")
     fact = layers(spark, data_dir, AS_OF_YEAR).fact
-    change_feed.init_state(fact, f"{root}/state", f"{root}/staging_init")
+    change_feed.init_state(fact, f"{root}/state")
     _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/staging",
                                  f"{root}/ckpt_state", glob=FEED_FILE))
     return change_feed.read_state(spark, f"{root}/state")
@@ -220,7 +220,7 @@ def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     (models.fact_listings(L.staged, products, outlets).withColumn("bucket", key_bucket)
      .write.mode("overwrite").partitionBy("bucket").parquet(fact_path))
     stored = spark.read.parquet(fact_path)
-    change_feed.init_state(stored.drop("bucket"), f"{root}/state", f"{root}/staging_init", buckets)
+    change_feed.init_state(stored.drop("bucket"), f"{root}/state", buckets)
     _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/staging",
                                  f"{root}/ckpt_state", glob=FEED_FILE, buckets=buckets))
     merge_changed_buckets(spark, f"{root}/state", fact_path, products, outlets, f"{root}/staging_fact")

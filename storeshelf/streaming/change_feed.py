@@ -202,8 +202,7 @@ def read_windows(spark: SparkSession, out_path: str) -> DataFrame:
 
 # ---- keyed state merge -----------------------------------------------------------------------
 
-def init_state(fact: DataFrame, state_path: str, staging: str | None = None,
-               buckets: int = STATE_BUCKETS) -> None:
+def init_state(fact: DataFrame, state_path: str, buckets: int = STATE_BUCKETS) -> None:
     """Store the listing fact as the starting state, bucketed by (product, store)."""
     start = changes.starting_state(fact).withColumn("deleted", F.lit(False)).withColumn(
         "bucket", bucket_of(F.col("item_id"), F.col("outlet_id"), buckets=buckets))

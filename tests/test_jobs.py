@@ -127,7 +127,7 @@ def test_state_stream_matches_batch_state(spark, tmp):
     fact = spark.createDataFrame([("i", "s", None, None), ("z", "s", None, None)],
                                  "item_id string, outlet_id string, item_mrp decimal(12,2), "
                                  "item_shelf_fraction decimal(9,4)")
-    change_feed.init_state(fact, f"{root}/state", f"{root}/init", buckets=4)
+    change_feed.init_state(fact, f"{root}/state", buckets=4)
     q = change_feed.start_state(spark, feed, f"{root}/state", f"{root}/staging", f"{root}/ckpt",
                                 files_per_batch=1, buckets=4)
     q.awaitTermination()
