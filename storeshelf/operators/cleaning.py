@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeshelf.functions.labels import FAT_LABEL_MAP, map_values
+from storeshelf.operators.quantiles import exact_quantiles
 
 MISSING_SIZE_LABEL = "N/A"
 
@@ -59,16 +60,27 @@ def group_positive_mean(df: DataFrame, col: str, by: str) -> DataFrame:
             .groupBy(by).agg(F.avg(F.when(F.col(col) > 0, F.col(col))).alias(f"pos_mean_{col}")))
 
 
-def item_type_statistics(raw: DataFrame, *, approximate_median: bool = False) -> DataFrame:
-    """Per item_type: row count, median weight and mean positive visibility, in one aggregation."""
+def item_type_statistics(raw: DataFrame, *, approximate_median: bool = False,
+                         distributed_median: bool = False) -> DataFrame:
+    """Per item_type: row count, median weight and mean positive visibility.
+
+    The median is Spark's exact `median` by default (memory per category grows
+    with its distinct weights), a quantile sketch with `approximate_median`,
+    or the range-partitioned exact selection with `distributed_median`, which
+    never holds a category's weights in one task.
+    """
+    base = raw.where(F.col("item_type").isNotNull())
+    others = [F.count(F.lit(1)).alias("rows"),
+              F.avg(F.when(F.col("item_visibility") > 0, F.col("item_visibility")))
+              .alias("mean_positive_visibility")]
+    if distributed_median:
+        medians = exact_quantiles(base, "item_weight", [0.5], by=["item_type"]).select(
+            "item_type", F.col("value").alias("median_weight"))
+        return (base.groupBy("item_type").agg(*others).join(medians, "item_type", "left")
+                .select("item_type", "rows", "median_weight", "mean_positive_visibility"))
     median = (F.percentile_approx("item_weight", 0.5, 10000) if approximate_median
               else F.median("item_weight"))
-    return (raw.where(F.col("item_type").isNotNull())
-            .groupBy("item_type")
-            .agg(F.count(F.lit(1)).alias("rows"),
-                 median.alias("median_weight"),
-                 F.avg(F.when(F.col("item_visibility") > 0, F.col("item_visibility")))
-                 .alias("mean_positive_visibility")))
+    return (base.groupBy("item_type").agg(others[0], median.alias("median_weight"), others[1]))
 
 
 def outlet_type_statistics(raw: DataFrame) -> DataFrame:
@@ -112,7 +124,8 @@ def _visibility_fill(vis: Column, item_type: Column, pos_mean: Column) -> Column
             .otherwise(vis))
 
 
-def clean_listings(raw: DataFrame, *, approximate_median: bool = False) -> DataFrame:
+def clean_listings(raw: DataFrame, *, approximate_median: bool = False,
+                   distributed_median: bool = False) -> DataFrame:
     """Raw listing rows (R) -> clean listing rows (C).
 
     Keeps every row and column. Changes four columns:
@@ -122,7 +135,8 @@ def clean_listings(raw: DataFrame, *, approximate_median: bool = False) -> DataF
       - item_visibility: 0 -> mean positive visibility of the row's item_type.
     Statistics count repeated rows, as they are in the raw table.
     """
-    items = item_type_statistics(raw, approximate_median=approximate_median).select(
+    items = item_type_statistics(raw, approximate_median=approximate_median,
+                                 distributed_median=distributed_median).select(
         F.col("item_type").alias("__it"), F.col("median_weight").alias("__median_weight"),
         F.col("mean_positive_visibility").alias("__pos_mean"))
     outlets = group_mode(raw, "outlet_size", "outlet_type").select(

@@ -240,3 +240,15 @@ def test_core_plans_have_no_python_udfs(spark):
     _, _, fact = models.star_schema(staged)
     plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_distributed_median_equals_exact_median(spark):
+    rows = [("A", float(w), "LF", 0.1, "T1", 1.0, "S", 2000, "Small", "Tier 1", "Grocery Store")
+            for w in (1, 2, 2, 9)]
+    rows += [("B", None, "LF", 0.1, "T1", 1.0, "S", 2000, "Small", "Tier 1", "Grocery Store"),
+             ("C", 4.0, "LF", 0.1, "T2", 1.0, "S", 2000, "Small", "Tier 1", "Grocery Store"),
+             ("D", None, "LF", 0.1, None, 1.0, "S", 2000, "Small", "Tier 1", "Grocery Store")]
+    raw = raw_rows(spark, rows)
+    a = sorted(map(tuple, cleaning.item_type_statistics(raw).collect()), key=str)
+    b = sorted(map(tuple, cleaning.item_type_statistics(raw, distributed_median=True).collect()), key=str)
+    assert a == b and dict((r[0], r[2]) for r in a)["T1"] == 2.0
