@@ -88,9 +88,9 @@ def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- publishing, reports and the nightly run --------------------------------------------------
 
 def _published(spark: SparkSession, data_dir: str, name: str) -> tuple[str, DataFrame]:
+    """A new run folder and the clean rows stored in it (the table the staging view reads)."""
     root = work_dir(spark, name)
-    raw = refresh.ingest_raw(src.read_listings(spark, data_dir), f"{root}/raw_listings")
-    clean = tables.full_refresh(layers_from_raw(raw, AS_OF_YEAR).clean, f"{root}/clean_listings")
+    clean = tables.full_refresh(layers(spark, data_dir, AS_OF_YEAR).clean, f"{root}/clean_listings")
     return root, clean
 
 
