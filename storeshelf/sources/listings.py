@@ -24,7 +24,9 @@ def spread(df: DataFrame) -> DataFrame:
 
     A large table arrives as many files and row groups, one task each, and is
     returned unchanged. A small table stored as a single row group would
-    otherwise run its whole map side in one task; it is redistributed round-robin.
+    otherwise run its whole map side in one task; it is redistributed round-robin,
+    which stays even when many rows are identical (a hash of the row would send
+    all copies of a row to one task).
     """
     spark = df.sparkSession
     cores = spark.sparkContext.defaultParallelism
