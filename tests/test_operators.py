@@ -252,3 +252,40 @@ def test_distributed_median_equals_exact_median(spark):
     a = sorted(map(tuple, cleaning.item_type_statistics(raw).collect()), key=str)
     b = sorted(map(tuple, cleaning.item_type_statistics(raw, distributed_median=True).collect()), key=str)
     assert a == b and dict((r[0], r[2]) for r in a)["T1"] == 2.0
+
+
+def test_null_product_and_unknown_store_type(spark):
+    raw = raw_rows(spark, [
+        (None, 1.0, "Low Fat", 0.1, "T", 50.0, "S1", 2000, "Small", "Tier 1", "Hypermarket"),
+        ("A", 1.0, "Regular", 0.1, "T", 50.0, "S1", 2000, "Small", "Tier 1", "Hypermarket"),
+    ])
+    staged = models.stage_listings(cleaning.clean_listings(raw))
+    products, outlets, fact = models.star_schema(staged)
+    keys = {r.item_id: r.product_key for r in products.collect()}
+    assert None in keys and keys[None] is None
+    assert [r.item_id for r in fact.collect()] == ["A"]
+    assert [r.outlet_type_rank for r in outlets.collect()] == [0]
+    rank_check = quality.check_accepted_values(fact, "fact_sales", "outlet_type_rank", [1, 2, 3, 4]).collect()[0]
+    assert not rank_check.passed
+
+
+def test_empty_fact_gives_null_shares(spark):
+    from storeshelf.operators import reports
+    raw = raw_rows(spark, [])
+    staged = models.stage_listings(cleaning.clean_listings(raw))
+    products, _, fact = models.star_schema(staged)
+    k = reports.executive_kpis(fact, products).collect()[0]
+    assert (k.total_skus, k.total_potential, k.pct_premium, k.pct_budget) == (0, None, None, None)
+    assert reports.top_tier_insight(reports.price_tier_breakdown(fact)).count() == 0
+
+
+def test_forbidden_value_and_row_count_pass_and_fail(spark):
+    zero = spark.createDataFrame([(0.0,), (-0.0,), (None,), (-1.0,), (0.5,)], "v double")
+    assert quality.check_forbidden_value(zero, "t", "v", 0).collect()[0].failures == 2
+    assert quality.check_forbidden_value(zero.where("v <> 0"), "t", "v", 0).collect()[0].passed
+    a = spark.createDataFrame([(1,), (1,)], "x int")
+    assert quality.check_row_count(a, a, a).collect()[0].passed
+    bad = quality.check_row_count(a, a, a.limit(1)).collect()[0]
+    assert (bad.failures, bad.passed) == (1, False)
+    only_low = spark.createDataFrame([("Low Fat",)], "c string")
+    assert quality.check_accepted_values(only_low, "t", "c", FAT_LABELS).collect()[0].passed
