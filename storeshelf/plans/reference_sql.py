@@ -511,6 +511,51 @@ FROM st s JOIN dim_product d ON s.item_id = d.item_id JOIN dim_outlet o ON s.out
 LEFT JOIN fact f ON f.item_id = s.item_id AND f.outlet_id = s.outlet_id
 """
 
+
+TIER_MIX_PIVOT = _with(LAYERS) + f"""
+SELECT outlet_tier,
+       COALESCE(sum(total_potential) FILTER (WHERE price_tier = 'Budget'), 0) AS "Budget",
+       COALESCE(sum(total_potential) FILTER (WHERE price_tier = 'Mid-Range'), 0) AS "Mid-Range",
+       COALESCE(sum(total_potential) FILTER (WHERE price_tier = 'Premium'), 0) AS "Premium"
+FROM ({_TIER_BY_OUTLET}) WHERE outlet_tier IS NOT NULL GROUP BY outlet_tier ORDER BY outlet_tier
+"""
+
+
+def _long(model: str, relation: str, columns: list[str]) -> str:
+    return _union([f"SELECT '{model}' AS model_name, '{c}' AS column_name, CAST({c} AS VARCHAR) AS v "
+                   f"FROM {relation}" for c in columns])
+
+
+_MODEL_VALUES = "model_values AS (" + _union([
+    _long("stg_sales", "staged", schema.STG_COLUMNS),
+    _long("dim_product", "dim_product", schema.DIM_PRODUCT_COLUMNS),
+    _long("dim_outlet", "dim_outlet", schema.DIM_OUTLET_COLUMNS),
+    _long("fact_sales", "fact", schema.FACT_COLUMNS)]) + ")"
+
+# Every rule of the catalog evaluated over the four relations, stacked as
+# (model_name, column_name, value-as-text) rows, so the SQL follows the catalog.
+MODEL_TEST_SUITE = _with(LAYERS, _MODEL_VALUES) + """
+SELECT r.rule_id, r.model_name, r.column_name, r.test_name, f.failures, f.failures = 0 AS passed
+FROM rule_catalog r JOIN (
+  SELECT r.rule_id,
+    CASE r.test_name
+      WHEN 'not_null' THEN (SELECT count(*) FROM model_values m
+                            WHERE m.model_name = r.model_name AND m.column_name = r.column_name AND m.v IS NULL)
+      WHEN 'unique' THEN (SELECT count(*) FROM (SELECT v FROM model_values m
+                            WHERE m.model_name = r.model_name AND m.column_name = r.column_name AND m.v IS NOT NULL
+                            GROUP BY v HAVING count(*) > 1))
+      WHEN 'accepted_values' THEN (SELECT count(DISTINCT v) FROM model_values m
+                            WHERE m.model_name = r.model_name AND m.column_name = r.column_name AND m.v IS NOT NULL
+                              AND NOT list_contains(r.accepted_values, m.v))
+      WHEN 'relationships' THEN (SELECT count(*) FROM model_values m
+                            WHERE m.model_name = r.model_name AND m.column_name = r.column_name AND m.v IS NOT NULL
+                              AND NOT EXISTS (SELECT 1 FROM model_values p WHERE p.model_name = r.parent_model
+                                              AND p.column_name = r.parent_column AND p.v = m.v))
+    END AS failures
+  FROM rule_catalog r) f ON r.rule_id = f.rule_id
+ORDER BY r.rule_id
+"""
+
 _SOURCE_DATA = ", ".join(f'"{f.name}"' for f in schema.LISTINGS_SOURCE.fields if f.name != "source_file")
 
 RESENT_FILE_DETECTION = f"""
@@ -573,6 +618,8 @@ REFERENCE_SQL = {
     "union_all_relations": UNION_ALL_RELATIONS,
     "file_load_reconciliation": FILE_LOAD_RECONCILIATION,
     "resent_file_detection": RESENT_FILE_DETECTION,
+    "tier_mix_pivot": TIER_MIX_PIVOT,
+    "model_test_suite": MODEL_TEST_SUITE,
     "change_stream_ingest": CHANGE_STREAM_INGEST,
     "change_quarantine": CHANGE_QUARANTINE,
     "listing_state_upsert": LISTING_STATE_UPSERT,

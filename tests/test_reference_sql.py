@@ -57,6 +57,8 @@ QUERY_FUNCTIONS = {
     "union_all_relations": queries.union_all_relations,
     "file_load_reconciliation": queries.file_load_reconciliation,
     "resent_file_detection": queries.resent_file_detection,
+    "tier_mix_pivot": queries.tier_mix_pivot,
+    "model_test_suite": queries.model_test_suite,
     "change_stream_ingest": jobs.change_stream_ingest,
     "change_quarantine": jobs.change_quarantine,
     "listing_state_upsert": jobs.listing_state_upsert,
