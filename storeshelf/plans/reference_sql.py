@@ -556,6 +556,31 @@ FROM rule_catalog r JOIN (
 ORDER BY r.rule_id
 """
 
+RAW_LISTINGS = _with(LAYERS) + "SELECT * FROM raw"
+
+PUBLISHED_RELATIONS = _with(LAYERS) + """
+SELECT 'stg_sales' AS relation, 'view' AS kind, (SELECT count(*) FROM staged) AS row_count
+UNION ALL SELECT 'dim_product', 'table', (SELECT count(*) FROM dim_product)
+UNION ALL SELECT 'dim_outlet', 'table', (SELECT count(*) FROM dim_outlet)
+UNION ALL SELECT 'fact_sales', 'table', (SELECT count(*) FROM fact)
+"""
+
+
+def _conflicts(key: str, columns: list[str]) -> str:
+    counts = ", ".join(f"count(DISTINCT {c}) + max(CASE WHEN {c} IS NULL THEN 1 ELSE 0 END) AS n_{c}"
+                       for c in columns)
+    names = ", ".join(f"CASE WHEN n_{c} > 1 THEN '{c}' END" for c in sorted(columns))
+    return f"""
+SELECT {key}, n_rows, list_sort(list_filter([{names}], lambda x: x IS NOT NULL)) AS conflicting_columns,
+       greatest({", ".join(f"n_{c}" for c in columns)}) AS n_variants
+FROM (SELECT {key}, count(*) AS n_rows, {counts} FROM staged WHERE {key} IS NOT NULL GROUP BY {key})
+WHERE greatest({", ".join(f"n_{c}" for c in columns)}) > 1"""
+
+
+OUTLET_ATTRIBUTE_CONFLICTS = _with(LAYERS) + _conflicts(
+    "outlet_id", ["outlet_type", "outlet_size", "outlet_tier", "outlet_year_opened"])
+ITEM_ATTRIBUTE_CONFLICTS = _with(LAYERS) + _conflicts("item_id", ["item_category", "fat_content", "item_weight_kg"])
+
 _SOURCE_DATA = ", ".join(f'"{f.name}"' for f in schema.LISTINGS_SOURCE.fields if f.name != "source_file")
 
 RESENT_FILE_DETECTION = f"""
@@ -570,6 +595,17 @@ WITH fp AS (SELECT source_file AS file_name, list_sort(list(CAST(ROW({_SOURCE_DA
 SELECT file_name, group_size, first_file, file_name <> first_file AS is_resend FROM g WHERE group_size >= 2
 """
 
+# The five gate rows first; the declared tests only when every gate check passed.
+_GATE_BODY = CLEAN_QUALITY_GATE[len(_with(LAYERS)):]
+_SUITE_BODY = MODEL_TEST_SUITE[len(_with(LAYERS, _MODEL_VALUES)):]
+NIGHTLY_REFRESH = _with(LAYERS, _MODEL_VALUES, "gate AS (" + _GATE_BODY + ")",
+                        "suite AS (" + _SUITE_BODY.replace("ORDER BY r.rule_id", "") + ")") + """
+SELECT CAST(NULL AS BIGINT) AS rule_id, table_name, rule, column_name, failures, passed FROM gate
+UNION ALL
+SELECT rule_id, model_name, test_name, column_name, failures, passed FROM suite
+WHERE (SELECT bool_and(passed) FROM gate)
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "listing_cleaning": CLEAN_LISTINGS,
@@ -619,6 +655,15 @@ REFERENCE_SQL = {
     "file_load_reconciliation": FILE_LOAD_RECONCILIATION,
     "resent_file_detection": RESENT_FILE_DETECTION,
     "tier_mix_pivot": TIER_MIX_PIVOT,
+    "raw_listing_ingest": RAW_LISTINGS,
+    "incremental_listing_ingest": RAW_LISTINGS,
+    "database_bulk_load": CLEAN_LISTINGS,
+    "database_scan": CLEAN_LISTINGS,
+    "publish_layers": PUBLISHED_RELATIONS,
+    "dashboard_refresh": EXECUTIVE_KPIS,
+    "nightly_refresh": NIGHTLY_REFRESH,
+    "outlet_attribute_conflicts": OUTLET_ATTRIBUTE_CONFLICTS,
+    "item_attribute_conflicts": ITEM_ATTRIBUTE_CONFLICTS,
     "model_test_suite": MODEL_TEST_SUITE,
     "change_stream_ingest": CHANGE_STREAM_INGEST,
     "change_quarantine": CHANGE_QUARANTINE,

@@ -58,6 +58,15 @@ QUERY_FUNCTIONS = {
     "file_load_reconciliation": queries.file_load_reconciliation,
     "resent_file_detection": queries.resent_file_detection,
     "tier_mix_pivot": queries.tier_mix_pivot,
+    "raw_listing_ingest": jobs.raw_listing_ingest,
+    "incremental_listing_ingest": jobs.incremental_listing_ingest,
+    "database_bulk_load": jobs.database_bulk_load,
+    "database_scan": jobs.database_scan,
+    "publish_layers": jobs.publish_layers,
+    "dashboard_refresh": jobs.dashboard_refresh,
+    "nightly_refresh": jobs.nightly_refresh,
+    "outlet_attribute_conflicts": queries.outlet_attribute_conflicts,
+    "item_attribute_conflicts": queries.item_attribute_conflicts,
     "model_test_suite": queries.model_test_suite,
     "change_stream_ingest": jobs.change_stream_ingest,
     "change_quarantine": jobs.change_quarantine,

@@ -142,3 +142,19 @@ def test_estimates_against_exact(spark, small):
             assert lo - 0.01 * n - 1 <= p * n <= hi + 0.01 * n + 1
         assert r.q25 <= r.q50 <= r.q75
 
+
+
+def test_nightly_refresh_matches_reference_when_the_gate_passes(spark, tmp):
+    from storeshelf.plans.reference_sql import NIGHTLY_REFRESH
+    # Made-up catalogue rows that pass every post-cleaning check.
+    rows = [("A1", 1.0, "Low Fat", 0.1, "Dairy", 50.0, "S1", 2000, "Small", "Tier 1", "Grocery Store", None, "f"),
+            ("A2", 2.0, "reg", 0.2, "Dairy", 150.0, "S2", 2001, "High", "Tier 2", "Supermarket Type1", 1.0, "f"),
+            ("A2", 2.0, "reg", 0.2, "Dairy", 150.0, "S3", 2001, None, "Tier 3", "Supermarket Type2", 1.0, "g")]
+    ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in queries.schema.LISTINGS_SOURCE.fields)
+    spark.createDataFrame(rows, ddl).coalesce(1).write.parquet(f"{tmp}/listings.parquet")
+    queries.src.read_rule_catalog(spark, os.path.join(data_root(), "sf0.001")).coalesce(1) \
+        .write.parquet(f"{tmp}/rule_catalog.parquet")
+    got = jobs.nightly_refresh(spark, tmp).collect()
+    want = duckdb_rows(NIGHTLY_REFRESH, tmp, tables=("listings", "rule_catalog"))
+    assert len(got) == 57
+    assert not diff(got, want)
