@@ -581,6 +581,35 @@ OUTLET_ATTRIBUTE_CONFLICTS = _with(LAYERS) + _conflicts(
     "outlet_id", ["outlet_type", "outlet_size", "outlet_tier", "outlet_year_opened"])
 ITEM_ATTRIBUTE_CONFLICTS = _with(LAYERS) + _conflicts("item_id", ["item_category", "fat_content", "item_weight_kg"])
 
+
+def _describe_numeric(c: str, top: bool) -> str:
+    return (f"SELECT '{c}' AS column_name, 'numeric' AS kind, count({c}) AS count, avg({c}) AS mean, "
+            f"CASE WHEN count({c}) > 1 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min, "
+            f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
+            f"CAST(max({c}) AS DOUBLE) AS max, NULL AS unique, {'NULL AS top, ' if top else ''}NULL AS freq FROM raw")
+
+
+def _describe_text(c: str, top: bool) -> str:
+    top_sql = (f"(SELECT {c} FROM raw WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) "
+               f"AS top, " if top else "")
+    return (f"SELECT '{c}' AS column_name, 'text' AS kind, count({c}) AS count, NULL, NULL, NULL, NULL, NULL, "
+            f"NULL, NULL, count(DISTINCT {c}) AS unique, {top_sql}"
+            f"(SELECT max(n) FROM (SELECT count(*) AS n FROM raw WHERE {c} IS NOT NULL GROUP BY {c})) AS freq "
+            f"FROM raw")
+
+
+def _describe(top: bool) -> str:
+    return _with(LAYERS) + _union([_describe_numeric(c, top) if c in schema.NUMERIC_COLUMNS
+                                   else _describe_text(c, top) for c in schema.DATA_COLUMNS])
+
+
+# Summary statistics per raw data column; the most frequent text value is the
+# smallest among equally frequent ones.
+PROFILE_DESCRIBE = _describe(top=True)
+# The same without the most frequent value (checked through its frequency instead).
+PROFILE_DESCRIBE_WITHOUT_TOP = _describe(top=False)
+
+
 _SOURCE_DATA = ", ".join(f'"{f.name}"' for f in schema.LISTINGS_SOURCE.fields if f.name != "source_file")
 
 RESENT_FILE_DETECTION = f"""
@@ -655,6 +684,7 @@ REFERENCE_SQL = {
     "file_load_reconciliation": FILE_LOAD_RECONCILIATION,
     "resent_file_detection": RESENT_FILE_DETECTION,
     "tier_mix_pivot": TIER_MIX_PIVOT,
+    "profile_describe": PROFILE_DESCRIBE,
     "raw_listing_ingest": RAW_LISTINGS,
     "incremental_listing_ingest": RAW_LISTINGS,
     "database_bulk_load": CLEAN_LISTINGS,
@@ -674,22 +704,3 @@ REFERENCE_SQL = {
     "fact_incremental_merge": FACT_INCREMENTAL_MERGE,
 }
 
-
-def _describe_numeric(c: str) -> str:
-    return (f"SELECT '{c}' AS column_name, 'numeric' AS kind, count({c}) AS count, avg({c}) AS mean, "
-            f"CASE WHEN count({c}) > 1 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min, "
-            f"quantile_cont({c}, 0.25) AS q25, quantile_cont({c}, 0.5) AS q50, quantile_cont({c}, 0.75) AS q75, "
-            f"CAST(max({c}) AS DOUBLE) AS max, NULL AS unique, NULL AS freq FROM raw")
-
-
-def _describe_text(c: str) -> str:
-    return (f"SELECT '{c}' AS column_name, 'text' AS kind, count({c}) AS count, NULL, NULL, NULL, NULL, NULL, "
-            f"NULL, NULL, count(DISTINCT {c}) AS unique, "
-            f"(SELECT max(n) FROM (SELECT count(*) AS n FROM raw WHERE {c} IS NOT NULL GROUP BY {c})) AS freq "
-            f"FROM raw")
-
-
-# Summary statistics per raw data column, without the most frequent value itself
-# (which value wins a tie is left open, so it is checked through its frequency).
-PROFILE_DESCRIBE_WITHOUT_TOP = _with(LAYERS) + _union(
-    [_describe_numeric(c) if c in schema.NUMERIC_COLUMNS else _describe_text(c) for c in schema.DATA_COLUMNS])

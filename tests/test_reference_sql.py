@@ -58,6 +58,7 @@ QUERY_FUNCTIONS = {
     "file_load_reconciliation": queries.file_load_reconciliation,
     "resent_file_detection": queries.resent_file_detection,
     "tier_mix_pivot": queries.tier_mix_pivot,
+    "profile_describe": queries.profile_describe,
     "raw_listing_ingest": jobs.raw_listing_ingest,
     "incremental_listing_ingest": jobs.incremental_listing_ingest,
     "database_bulk_load": jobs.database_bulk_load,
