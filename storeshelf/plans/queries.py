@@ -116,7 +116,13 @@ def tier_by_outlet(spark, data_dir):
 
 
 def _derived(spark, data_dir, name):
-    return reports.derived_reports(_base(spark, data_dir))[name]
+    """A derived report. It reads two or three base reports, so the marts they share are
+    computed once and kept for the run instead of being rebuilt per base report."""
+    L = layers(spark, data_dir, AS_OF_YEAR)
+    products, outlets, fact = (df.persist(StorageLevel.MEMORY_AND_DISK)
+                               for df in (L.dim_product, L.dim_outlet, L.fact))
+    fact.count()
+    return reports.derived_reports(reports.base_reports(fact, products, outlets))[name]
 
 
 def potential_by_outlet_type(spark, data_dir):
