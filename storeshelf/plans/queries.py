@@ -82,9 +82,19 @@ def item_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- reports ------------------------------------------------------------------------------
 
-def _base(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(dim_product, dim_outlet, fact) computed once and kept for the run (spilling to disk if
+    needed): reports read the fact together with a dimension built from the same staged rows."""
     L = layers(spark, data_dir, AS_OF_YEAR)
-    return reports.base_reports(L.fact, L.dim_product, L.dim_outlet)
+    products, outlets, fact = (df.persist(StorageLevel.MEMORY_AND_DISK)
+                               for df in (L.dim_product, L.dim_outlet, L.fact))
+    fact.count()
+    return products, outlets, fact
+
+
+def _base(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    products, outlets, fact = _marts(spark, data_dir)
+    return reports.base_reports(fact, products, outlets)
 
 
 def executive_kpis(spark, data_dir):
@@ -116,13 +126,8 @@ def tier_by_outlet(spark, data_dir):
 
 
 def _derived(spark, data_dir, name):
-    """A derived report. It reads two or three base reports, so the marts they share are
-    computed once and kept for the run instead of being rebuilt per base report."""
-    L = layers(spark, data_dir, AS_OF_YEAR)
-    products, outlets, fact = (df.persist(StorageLevel.MEMORY_AND_DISK)
-                               for df in (L.dim_product, L.dim_outlet, L.fact))
-    fact.count()
-    return reports.derived_reports(reports.base_reports(fact, products, outlets))[name]
+    """A derived report; it reads two or three base reports over the same kept marts."""
+    return reports.derived_reports(_base(spark, data_dir))[name]
 
 
 def potential_by_outlet_type(spark, data_dir):
