@@ -225,14 +225,11 @@ def clean_quality_gate(spark, data_dir):
 def model_test_suite(spark, data_dir):
     """The declared tests over the four relations, each computed once and kept for the rules.
 
-    Many rules read the same relation, so the relations are persisted for the
-    run (spilling to disk if needed) instead of being recomputed per rule.
+    Many rules read the same relation, so the staged rows and the marts are kept
+    for the run (spilling to disk if needed) instead of being recomputed per rule.
     """
-    L = layers(spark, data_dir, AS_OF_YEAR)
-    staged = L.staged.persist(StorageLevel.MEMORY_AND_DISK)
-    products, outlets, fact = (df.persist(StorageLevel.MEMORY_AND_DISK)
-                               for df in models.star_schema(staged))
-    fact.count()  # materialises all four once, before the rules fan out over them
+    staged = layers(spark, data_dir, AS_OF_YEAR).staged.persist(StorageLevel.MEMORY_AND_DISK)
+    products, outlets, fact = _marts(spark, data_dir)
     relations = {"stg_sales": staged, "dim_product": products, "dim_outlet": outlets, "fact_sales": fact}
     return quality.model_test_suite(relations, src.read_rule_catalog(spark, data_dir))
 
