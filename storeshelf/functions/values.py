@@ -37,24 +37,6 @@ def to_decimal(col: Column, precision: int, scale: int) -> Column:
     return F.round(digits15, scale).try_cast(f"decimal({precision},{scale})")
 
 
-def round_half_up(col: Column, scale: int) -> Column:
-    """Round with halves away from zero (decimal inputs round exactly)."""
-    return F.round(col, scale)
-
-
 def exact_mean(col: Column) -> Column:
     """Mean of the non-NULL values as exact sum / count (no intermediate rounding)."""
     return F.try_divide(F.sum(col), F.count(col))
-
-
-def nulls_last_key(*cols: Column) -> Column:
-    """A struct that orders rows ascending by `cols`, NULLs after values.
-
-    Comparing structs compares fields left to right, and a NULL field sorts
-    first, so every column is preceded by its NULL flag.
-    """
-    fields = []
-    for i, c in enumerate(cols):
-        fields.append(c.isNull().alias(f"n{i}"))
-        fields.append(c.alias(f"v{i}"))
-    return F.struct(*fields)

@@ -27,21 +27,6 @@ def normalize_labels(df: DataFrame, col: str, mapping: dict[str, str] = FAT_LABE
     return df.withColumn(col, map_values(F.col(col), mapping))
 
 
-def group_median(df: DataFrame, col: str, by: str, *, approximate: bool = False,
-                 accuracy: int = 10000) -> DataFrame:
-    """Median of the non-NULL `col` values per non-NULL `by` group.
-
-    Exact by default (interpolated between the two middle values). The exact
-    aggregate keeps one counter per distinct value of the group, so for
-    columns with very many distinct values `approximate=True` uses a quantile
-    sketch whose answer is a value of the group within 1/`accuracy` of the
-    middle rank.
-    """
-    agg = (F.percentile_approx(col, 0.5, accuracy) if approximate else F.median(col))
-    return (df.where(F.col(by).isNotNull())
-            .groupBy(by).agg(agg.alias(f"median_{col}")))
-
-
 def group_mode(df: DataFrame, col: str, by: str) -> DataFrame:
     """Most frequent non-NULL `col` per non-NULL `by`, counted over rows; ties to the smallest.
 
@@ -54,20 +39,14 @@ def group_mode(df: DataFrame, col: str, by: str) -> DataFrame:
     return counts.groupBy(by).agg(best["value"].alias(f"mode_{col}"))
 
 
-def group_positive_mean(df: DataFrame, col: str, by: str) -> DataFrame:
-    """Mean of the `col` values above 0 per non-NULL `by` group (NULL if none)."""
-    return (df.where(F.col(by).isNotNull())
-            .groupBy(by).agg(F.avg(F.when(F.col(col) > 0, F.col(col))).alias(f"pos_mean_{col}")))
-
-
 def item_type_statistics(raw: DataFrame, *, approximate_median: bool = False,
                          distributed_median: bool = False) -> DataFrame:
     """Per item_type: row count, median weight and mean positive visibility.
 
-    The median is Spark's exact `median` by default (memory per category grows
-    with its distinct weights), a quantile sketch with `approximate_median`,
-    or the range-partitioned exact selection with `distributed_median`, which
-    never holds a category's weights in one task.
+    The exact median is taken from counted (category, weight) pairs, so a task
+    that settles a category reads each of its distinct weights once. With
+    `approximate_median` it is a quantile sketch's, with `distributed_median` the
+    range-partitioned exact selection's, for columns with unbounded distinct values.
     """
     base = raw.where(F.col("item_type").isNotNull())
     others = [F.count(F.lit(1)).alias("rows"),
@@ -78,9 +57,15 @@ def item_type_statistics(raw: DataFrame, *, approximate_median: bool = False,
             "item_type", F.col("value").alias("median_weight"))
         return (base.groupBy("item_type").agg(*others).join(medians, "item_type", "left")
                 .select("item_type", "rows", "median_weight", "mean_positive_visibility"))
-    median = (F.percentile_approx("item_weight", 0.5, 10000) if approximate_median
-              else F.median("item_weight"))
-    return (base.groupBy("item_type").agg(others[0], median.alias("median_weight"), others[1]))
+    if approximate_median:
+        return base.groupBy("item_type").agg(
+            others[0], F.percentile_approx("item_weight", 0.5, 10000).alias("median_weight"), others[1])
+    positive = F.when(F.col("item_visibility") > 0, F.col("item_visibility"))
+    counted = base.groupBy("item_type", "item_weight").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(positive).alias("visibility"), F.count(positive).alias("visible"))
+    return counted.groupBy("item_type").agg(
+        F.sum("n").alias("rows"), F.percentile("item_weight", 0.5, F.col("n")).alias("median_weight"),
+        F.try_divide(F.sum("visibility"), F.sum("visible")).alias("mean_positive_visibility"))
 
 
 def outlet_type_statistics(raw: DataFrame) -> DataFrame:

@@ -16,7 +16,8 @@ from pyspark.ml.feature import Interaction, OneHotEncoder, StringIndexer, Vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+
+from storeshelf.session import checkpoint_dir
 
 SEGMENT_FEATURES = ["mean_mrp", "breadth", "potential", "mean_shelf"]
 
@@ -43,71 +44,58 @@ def store_features(fact: DataFrame) -> DataFrame:
     return scaled
 
 
-def _assign(points: DataFrame, centres: DataFrame) -> DataFrame:
-    """Nearest centre per point (ties to the lower cluster number) and the distance to it."""
-    d2 = sum((F.col(c) - F.col(f"c_{c}")) ** 2 for c in SEGMENT_FEATURES)
-    pairs = points.crossJoin(F.broadcast(centres)).withColumn("d2", d2)
-    best = pairs.groupBy("outlet_id").agg(F.min(F.struct("d2", "cluster")).alias("b"))
-    return points.join(best, "outlet_id").select(
-        "outlet_id", *SEGMENT_FEATURES, F.col("b.cluster").alias("cluster"),
-        F.sqrt(F.col("b.d2")).alias("distance"))
-
+def _assign(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Nearest centre per point (ties to the lower cluster number) and the distance to it.
 
-def _centres(assigned: DataFrame) -> DataFrame:
-    return assigned.groupBy("cluster").agg(*[F.avg(c).alias(f"c_{c}") for c in SEGMENT_FEATURES])
+    The centres (at most k) stand in the plan as numbers, so a round is one projection.
+    """
+    nearest = F.array_min(F.array(*[
+        F.struct(sum((F.col(c) - F.lit(x)) ** 2 for c, x in zip(SEGMENT_FEATURES, centre)).alias("d2"),
+                 F.lit(i).alias("cluster")) for i, centre in enumerate(centres)]))
+    return (points.withColumn("b", nearest)
+            .select("outlet_id", *SEGMENT_FEATURES, F.col("b.cluster").alias("cluster"),
+                    F.sqrt("b.d2").alias("distance")))
 
 
-def outlet_segmentation(fact: DataFrame, k: int = 6, seed: int = 7, max_rounds: int = 50) -> DataFrame:
+def outlet_segmentation(fact: DataFrame, k: int = 6, seed: int = 7) -> DataFrame:
     """Six store segments by k-means on standardised store features, iterated to a stable partition.
 
-    Spark ML's k-means gives the starting centres; Lloyd rounds then
-    reassign every store to its nearest centre and recompute centres as
-    member means until no store moves, so every store ends in the cluster
-    whose centre is nearest. The centre table has at most k rows, which is
-    what gets broadcast; the cluster count is capped by the distinct points.
+    Spark ML's k-means gives the starting centres; rounds of reassigning every
+    store to its nearest centre and taking member means follow until no store
+    moves, so every store ends in the cluster whose centre is nearest. The
+    number of clusters is limited by the distinct points.
     """
-    points = store_features(fact).persist()
-    n_distinct = points.select(*SEGMENT_FEATURES).distinct().count()
-    k_eff = max(1, min(k, n_distinct))
     spark = fact.sparkSession
-    if n_distinct == 0:
-        points.unpersist()
+    checkpoint_dir(spark)
+    points = store_features(fact).checkpoint()
+    distinct = points.select(*SEGMENT_FEATURES).distinct().limit(k).count()
+    if distinct == 0:
         return spark.createDataFrame([], "outlet_id string, cluster int, distance double")
-    vec = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="features").transform(points)
-    if k_eff > 1:
-        model = KMeans(k=k_eff, seed=seed, maxIter=30).fit(vec)
-        centres = [list(map(float, c)) for c in model.clusterCenters()]
-    else:
-        centres = [[0.0] * len(SEGMENT_FEATURES)]
-    cdf = spark.createDataFrame([(i, *c) for i, c in enumerate(centres)],
-                                ["cluster"] + [f"c_{c}" for c in SEGMENT_FEATURES])
-    assigned = _assign(points, cdf).persist()
-    for _ in range(max_rounds):
-        new_centres = _centres(assigned)
-        n_centres = new_centres.count()
-        if n_centres < k_eff:
-            # A cluster lost all its members: the store farthest from its centre
-            # starts a new one, so the partition keeps k non-empty clusters.
-            far = assigned.orderBy(F.col("distance").desc(), "outlet_id").limit(1)
-            new_centres = new_centres.unionByName(far.select(
-                F.lit(int(assigned.agg(F.max("cluster")).collect()[0][0]) + 1).alias("cluster"),
-                *[F.col(c).alias(f"c_{c}") for c in SEGMENT_FEATURES]))
-        new_centres = new_centres.persist()
-        reassigned = _assign(points, new_centres).persist()
-        moved = (reassigned.alias("a").join(assigned.alias("b"), "outlet_id")
-                 .where(F.col("a.cluster") != F.col("b.cluster")).count())
-        assigned.unpersist()
-        assigned = reassigned
-        if moved == 0 and n_centres >= k_eff:
+    centres = [[0.0] * len(SEGMENT_FEATURES)]
+    if distinct > 1:
+        vectors = VectorAssembler(inputCols=SEGMENT_FEATURES, outputCol="features").transform(points)
+        centres = [list(map(float, c)) for c in KMeans(k=distinct, seed=seed, maxIter=30).fit(vectors).clusterCenters()]
+    last = None
+    while True:
+        assigned = _assign(points, centres)
+        found = sorted(assigned.groupBy("cluster").agg(
+            *[F.avg(c).alias(c) for c in SEGMENT_FEATURES], F.min("outlet_id").alias("first"),
+            F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("outlet_id")).alias("members")).collect(),
+            key=lambda r: r.cluster)
+        partition = [(r.cluster, r.n, r.members) for r in found]
+        if partition == last:
             break
-    # Renumber the non-empty clusters 0..k-1 in order of their smallest member
-    # (a window over at most k rows).
-    order = (assigned.groupBy("cluster").agg(F.min("outlet_id").alias("first"))
-             .select("cluster", (F.dense_rank().over(Window.orderBy("first")) - 1)
-                     .cast("int").alias("seg")))
-    out = assigned.join(F.broadcast(order), "cluster").select(
-        "outlet_id", F.col("seg").alias("cluster"), "distance")
-    return out
+        last = partition
+        centres = [[r[c] for c in SEGMENT_FEATURES] for r in found]
+        if len(found) < distinct:
+            # A cluster lost all its members: the store farthest from its centre starts a new one.
+            far = assigned.orderBy(F.col("distance").desc(), "outlet_id").first()
+            centres.append([far[c] for c in SEGMENT_FEATURES])
+            last = None
+    # Number the clusters in order of their smallest member.
+    names = {r.cluster: i for i, r in enumerate(sorted(found, key=lambda r: r.first))}
+    number = F.element_at(F.array(*[F.lit(names.get(i, -1)) for i in range(len(centres))]), F.col("cluster") + 1)
+    return assigned.select("outlet_id", number.cast("int").alias("cluster"), "distance")
 
 
 # ---- sales model ----------------------------------------------------------------------------

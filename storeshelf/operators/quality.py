@@ -202,12 +202,18 @@ def rules_from_catalog(catalog: DataFrame) -> list[Rule]:
     return out
 
 
+KNOWN_TESTS = ("not_null", "unique", "accepted_values", "relationships")
+
+
 def run_rules(relations: dict[str, DataFrame], rules: list[Rule]) -> DataFrame:
     """Evaluate `rules` over `relations`; one row per rule: (rule_id, failures).
 
     not_null and accepted_values rules of one relation share one aggregation;
     each unique rule is one grouped count; each relationship one anti-join.
     """
+    unknown = sorted({str(r.test) for r in rules if r.test not in KNOWN_TESTS})
+    if unknown:
+        raise ValueError(f"unknown tests: {', '.join(unknown)}")
     spark = next(iter(relations.values())).sparkSession
     parts = []
     by_table: dict[str, list[Rule]] = {}

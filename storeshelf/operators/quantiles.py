@@ -5,9 +5,10 @@ task, so its memory grows with the number of distinct values; for a
 continuous column over a large table that is every row. Here the column is
 first reduced to distinct (value, count) pairs, so a value repeated a billion
 times is one row. The pairs are range-partitioned, so every partition holds a
-contiguous slice of the sorted values; a running count inside each partition
-(pandas on Arrow batches, one pass) plus the per-partition totals (one row per
-partition and group) place every value at its global rank. The rows at the
+contiguous slice of the sorted values. That layout is written to the shared
+checkpoint folder once, so everything below sees the same slices. A running count
+inside each slice plus the slices' totals (one row per slice and group) place every
+value at its global rank. The rows at the
 wanted ranks are then picked out with a join against a small table of target
 ranks (a few rows per group, broadcast).
 
@@ -17,31 +18,11 @@ p x (n - 1), the usual definition for exact quartiles and medians.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-
-def _running_counts(group_cols: list[str]):
-    # A closure, so that it is shipped to the Python workers by value (pandas only).
-    def run(batches):
-        # Rows arrive sorted by (group..., v) within the partition; carry totals across batches.
-        carry: dict = {}
-        for pdf in batches:
-            if pdf.empty:
-                yield pdf.assign(cum=pd.Series(dtype="int64"))
-                continue
-            keys = [pdf[c] for c in group_cols] if group_cols else [pd.Series(0, index=pdf.index)]
-            local = pdf.groupby(keys, sort=False, dropna=False)["n"].cumsum()
-            first = pd.Series([carry.get(k, 0) for k in zip(*[k.tolist() for k in keys])], index=pdf.index)
-            pdf = pdf.assign(cum=(local + first).astype("int64"))
-            last = pdf.groupby(keys, sort=False, dropna=False)["cum"].max()
-            for k, v in last.items():
-                carry[k if isinstance(k, tuple) else (k,)] = int(v)
-            yield pdf
-    return run
+from storeshelf.session import checkpoint_dir
 
 
 def exact_quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] | None = None,
@@ -57,10 +38,9 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float], by: list[str] |
     v = F.col(col).cast("double")
     counts = (df.where(v.isNotNull()).groupBy(*[F.col(c) for c in g], v.alias("v"))
               .agg(F.count(F.lit(1)).alias("n")))
-    ranged = (counts.repartitionByRange(parts, *g, "v").sortWithinPartitions(*g, "v")
-              .withColumn("pid", F.spark_partition_id()))
-    schema = T.StructType(ranged.schema.fields + [T.StructField("cum", T.LongType())])
-    ranked = ranged.mapInPandas(_running_counts(g), schema=schema)
+    checkpoint_dir(spark)
+    ranged = counts.repartitionByRange(parts, *g, "v").withColumn("pid", F.spark_partition_id()).checkpoint()
+    ranked = ranged.withColumn("cum", F.sum("n").over(Window.partitionBy("pid", *g).orderBy("v")))
 
     # Offsets of each partition's block within its group: one row per (partition, group).
     blocks = ranged.groupBy("pid", *g).agg(F.sum("n").alias("tot"))

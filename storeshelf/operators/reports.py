@@ -15,7 +15,7 @@ planner (it grows with the catalogue).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeshelf.functions.labels import PRICE_TIERS
@@ -253,3 +253,42 @@ def derived_reports(base: dict[str, DataFrame]) -> dict[str, DataFrame]:
         "shelf_extremes": shelf_extremes(base["shelf_by_category"]),
         "category_leaders": category_leaders(eff),
     }
+
+
+def price_dispersion(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Per product: the spread of its price across stores, and the stores at either end."""
+    prices = fact.groupBy("item_id").agg(
+        F.count("item_mrp").alias("n_stores"), F.min("item_mrp").alias("min_mrp"), F.max("item_mrp").alias("max_mrp"),
+        F.stddev_samp(F.col("item_mrp").cast("double")).alias("stddev_mrp"))
+
+    def stores(price: str) -> Column:
+        return F.array_sort(F.collect_list(F.when(F.col("item_mrp") == F.col(price), F.col("outlet_id"))))
+
+    ends = fact.join(prices, "item_id").groupBy("item_id").agg(
+        stores("min_mrp").alias("stores_at_min"), stores("max_mrp").alias("stores_at_max"))
+    return (prices.join(ends, "item_id")
+            .join(products.select("item_id", F.col("item_mrp").alias("dim_mrp")), "item_id", "left")
+            .select("item_id", "n_stores", "min_mrp", "max_mrp",
+                    F.when(F.col("n_stores") >= 2, F.when(F.col("min_mrp") == F.col("max_mrp"), 0.0)
+                           .otherwise(F.col("stddev_mrp"))).alias("stddev_mrp"),
+                    "stores_at_min", "stores_at_max", "dim_mrp"))
+
+
+def category_shelf_share_by_format(fact: DataFrame, products: DataFrame, outlets: DataFrame) -> DataFrame:
+    """Per category and store type: mean shelf share, and the part of the type's and of all shelf space.
+
+    The windows run over one row per category and store type.
+    """
+    shelf = F.col("item_shelf_fraction")
+    rows = (fact.select("product_key", "outlet_key", "item_shelf_fraction")
+            .join(products.select("product_key", "item_category"), "product_key")
+            .join(outlets.select("outlet_key", "outlet_type"), "outlet_key")
+            .groupBy("item_category", "outlet_type").agg(F.sum(shelf).alias("space"), F.count(shelf).alias("n")))
+
+    def share(of: Window) -> Column:
+        return F.try_divide(F.col("space").cast("double"), F.sum("space").over(of).cast("double"))
+
+    return rows.select("item_category", "outlet_type",
+                       F.round(F.try_divide("space", F.col("n").cast("decimal(20,0)")), 4).cast("double").alias("avg_shelf"),
+                       share(Window.partitionBy("outlet_type")).alias("share_of_format"),
+                       share(Window.partitionBy(F.lit(1))).alias("share_of_total"))

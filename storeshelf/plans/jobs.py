@@ -208,35 +208,45 @@ def listing_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the marts (the fact bucketed by key), stream the changes into the state, then
-    rewrite only the fact buckets that hold a changed pair."""
+    """Store the marts, stream the changes into the state, then publish the changed pairs beside the fact."""
     root = work_dir(spark, "fact_incremental_merge")
     L = layers(spark, data_dir, AS_OF_YEAR)
     products = tables.full_refresh(L.dim_product, f"{root}/dim_product")
     outlets = tables.full_refresh(L.dim_outlet, f"{root}/dim_outlet")
-    fact_path = f"{root}/fact_sales"
-    buckets = change_feed.STATE_BUCKETS
-    key_bucket = tables.bucket_of(F.col("item_id"), F.col("outlet_id"), buckets=buckets)
-    (models.fact_listings(L.staged, products, outlets).withColumn("bucket", key_bucket)
-     .write.mode("overwrite").partitionBy("bucket").parquet(fact_path))
-    stored = spark.read.parquet(fact_path)
-    change_feed.init_state(stored.drop("bucket"), f"{root}/state", buckets)
+    fact = tables.full_refresh(models.fact_listings(L.staged, products, outlets), f"{root}/fact_sales/base")
+    change_feed.init_state(fact, f"{root}/state")
     _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/staging",
-                                 f"{root}/ckpt_state", glob=FEED_FILE, buckets=buckets))
-    merge_changed_buckets(spark, f"{root}/state", fact_path, products, outlets, f"{root}/staging_fact")
-    return spark.read.parquet(fact_path).drop("bucket")
-
-
-def merge_changed_buckets(spark: SparkSession, state_path: str, fact_path: str, products: DataFrame,
-                          outlets: DataFrame, staging: str) -> None:
-    """Rewrite the fact buckets that hold a pair touched by a change; other buckets stay as written."""
-    state = spark.read.parquet(state_path)
-    touched = state.where(F.col("last_event_id").isNotNull()).select("bucket").distinct()
-    live = state.where(~F.col("deleted")).join(touched, "bucket", "left_semi").drop("bucket", "deleted")
-    old = spark.read.parquet(fact_path).join(touched, "bucket", "left_semi").drop("bucket")
-    key_bucket = tables.bucket_of(F.col("item_id"), F.col("outlet_id"), buckets=change_feed.STATE_BUCKETS)
-    merged = changes.merge_fact(live, old, products, outlets).withColumn("bucket", key_bucket)
-    tables.overwrite_buckets(merged, fact_path, staging)
+                                 f"{root}/ckpt_state", glob=FEED_FILE))
+    merge_changed_pairs(spark, f"{root}/state", f"{root}/fact_sales", products, outlets)
+    return read_merged_fact(spark, f"{root}/fact_sales")
+
+
+PAIR = ["item_id", "outlet_id"]
+
+
+def merge_changed_pairs(spark: SparkSession, state_path: str, fact_path: str, products: DataFrame,
+                        outlets: DataFrame) -> None:
+    """Publish every pair changed since the base was written, with its new row or marked as deleted.
+
+    The base files stay as they are. The changes become visible at once with their version's
+    marker; a merge that stops before that leaves the last version in force.
+    """
+    changed = spark.read.parquet(state_path).where(F.col("last_event_id").isNotNull())
+    base = spark.read.parquet(f"{fact_path}/base")
+    rows = changes.merge_fact(changed.where(~F.col("deleted")).drop("bucket", "deleted"), base, products, outlets)
+    pairs = changed.select(*PAIR).join(rows, PAIR, "left").withColumn("deleted", F.col("fact_key").isNull())
+    tables.publish_version(spark, f"{fact_path}/changes", {"pairs": pairs})
+
+
+def read_merged_fact(spark: SparkSession, fact_path: str) -> DataFrame:
+    """The stored fact: base rows without changed pairs, and the changed pairs that are still listed."""
+    base = spark.read.parquet(f"{fact_path}/base")
+    version = tables.current_version(spark, f"{fact_path}/changes")
+    if version is None:
+        return base
+    pairs = spark.read.parquet(f"{version}/pairs")
+    return base.join(pairs.select(*PAIR), PAIR, "left_anti").select(base.columns).unionByName(
+        pairs.where(~F.col("deleted")).select(base.columns))
 
 
 # ---- estimates ---------------------------------------------------------------------------------

@@ -83,13 +83,9 @@ def item_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---- reports ------------------------------------------------------------------------------
 
 def _marts(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(dim_product, dim_outlet, fact) computed once and kept for the run (spilling to disk if
-    needed): reports read the fact together with a dimension built from the same staged rows."""
+    """(dim_product, dim_outlet, fact) of the current snapshot; repeated reports read published marts."""
     L = layers(spark, data_dir, AS_OF_YEAR)
-    products, outlets, fact = (df.persist(StorageLevel.MEMORY_AND_DISK)
-                               for df in (L.dim_product, L.dim_outlet, L.fact))
-    fact.count()
-    return products, outlets, fact
+    return L.dim_product, L.dim_outlet, L.fact
 
 
 def _base(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -229,11 +225,27 @@ def model_test_suite(spark, data_dir):
     for the run (spilling to disk if needed) instead of being recomputed per rule.
     """
     staged = layers(spark, data_dir, AS_OF_YEAR).staged.persist(StorageLevel.MEMORY_AND_DISK)
-    products, outlets, fact = _marts(spark, data_dir)
+    products, outlets, fact = (df.persist(StorageLevel.MEMORY_AND_DISK) for df in _marts(spark, data_dir))
     relations = {"stg_sales": staged, "dim_product": products, "dim_outlet": outlets, "fact_sales": fact}
     return quality.model_test_suite(relations, src.read_rule_catalog(spark, data_dir))
 
 
+# ---- prices, shelves and delays across stores -----------------------------------------------
+
+def price_dispersion(spark, data_dir):
+    products, _, fact = _marts(spark, data_dir)
+    return reports.price_dispersion(fact, products)
+
+
+def category_shelf_share_by_format(spark, data_dir):
+    products, outlets, fact = _marts(spark, data_dir)
+    return reports.category_shelf_share_by_format(fact, products, outlets)
+
+
+def late_change_profile(spark, data_dir):
+    return changes.late_change_profile(changes.valid_changes(src.read_listing_changes(spark, data_dir)))
+
+
 # ---- profiling ----------------------------------------------------------------------------
 
 def _data(spark, data_dir):

@@ -69,5 +69,3 @@ DIM_OUTLET_COLUMNS = ["outlet_key", "outlet_id", "outlet_type", "outlet_size", "
 FACT_COLUMNS = ["fact_key", "product_key", "outlet_key", "item_id", "outlet_id", "price_tier",
                 "outlet_type_rank", "item_mrp", "item_shelf_fraction", "item_weight_kg",
                 "weighted_revenue_potential"]
-
-CHECK_RESULT = "table_name string, rule string, column_name string, failures bigint, passed boolean"

@@ -41,12 +41,14 @@ def build_session(master: str | None = None, app_name: str = "storeshelf",
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder; a fresh local one only when none is configured."""
+    """The shared checkpoint folder. Only a session on one machine may go without one and gets its own."""
     sc = spark.sparkContext
     if sc.getCheckpointDir():
         return sc.getCheckpointDir()
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="storeshelf-ckpt-")
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current

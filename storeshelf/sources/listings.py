@@ -19,25 +19,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over the cluster when its files give fewer splits than there are cores.
-
-    A large table arrives as many files and row groups, one task each, and is
-    returned unchanged. A small table stored as a single row group would
-    otherwise run its whole map side in one task; it is redistributed round-robin,
-    which stays even when many rows are identical (a hash of the row would send
-    all copies of a row to one task).
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshot rows as delivered, read with the declared schema."""
-    return spread(spark.read.schema(schema.LISTINGS_SOURCE).parquet(table_path(data_dir, "listings")))
+    return spark.read.schema(schema.LISTINGS_SOURCE).parquet(table_path(data_dir, "listings"))
 
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +31,7 @@ def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed as a static table."""
-    return spread(spark.read.schema(schema.LISTING_CHANGES).parquet(table_path(data_dir, "listing_changes")))
+    return spark.read.schema(schema.LISTING_CHANGES).parquet(table_path(data_dir, "listing_changes"))
 
 
 def read_rule_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +72,7 @@ def raw_listings_where_equal(spark: SparkSession, data_dir: str, column: str, va
     listings = spark.read.schema(schema.LISTINGS_SOURCE).parquet(table_path(data_dir, "listings"))
     if isinstance(value, str) and value in MISSING_TOKENS:
         return normalize_raw(listings.where(F.lit(False)))
-    return normalize_raw(spread(listings.where(F.col(source) == F.lit(value))))
+    return normalize_raw(listings.where(F.col(source) == F.lit(value)))
 
 
 def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,10 +86,12 @@ def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
     Every field is read as text first so nothing is guessed; headers are matched
     case-insensitively by name, tokens become NULL, then values are cast to the
     declared types (a value that does not parse becomes NULL). The file name is
-    kept as source_file when the CSV has no such column.
+    kept as source_file when the CSV has no such column. Quoted fields may hold
+    doubled quotes, commas and line breaks.
     """
     text = (spark.read.option("header", True).option("inferSchema", False)
-            .option("mode", "PERMISSIVE").csv(path))
+            .option("mode", "PERMISSIVE")
+            .option("escape", '"').option("multiLine", True).csv(path))
     by_lower = {c.lower(): c for c in text.columns}
     cols = []
     for field in schema.RAW.fields:
