@@ -40,9 +40,10 @@ def score_documents(docs: DataFrame, training: Column, mu: float = 8.0) -> DataF
                         F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block"))
 
     def ask(block: pa.Table) -> pa.Table:
-        words, _ = tokens(block["text"].to_pylist())
+        words, flat = tokens(block["text"].to_pylist())
         taught = np.repeat(block["training"].to_numpy(), [len(w) for w in words])
-        keys, counts = ngrams(words, taught)
+        keys, where = ngrams(words, flat)
+        counts = np.bincount(where[np.tile(taught, 2)], minlength=len(keys))
         rows = [(keys[at].tobytes(), counts[at].astype("<u4").tobytes()) for at in _slices(keys, slices)]
         return pa.table({"block": [block["block"][0].as_py()] * slices, "slice": list(range(slices)),
                          "keys": [k for k, _ in rows], "counts": [c for _, c in rows]},
@@ -51,7 +52,8 @@ def score_documents(docs: DataFrame, training: Column, mu: float = 8.0) -> DataF
 
     def answer(asked: pa.Table) -> pa.Table:
         keys = [np.frombuffer(k.as_buffer(), dtype="<u8") for k in asked["keys"]]
-        every = np.unique(np.concatenate(keys))
+        every = np.sort(np.concatenate(keys))
+        every = every[np.concatenate(([True], every[1:] != every[:-1]))[:len(every)]]
         totals = np.zeros(len(every), dtype=np.int64)
         for k, c in zip(keys, asked["counts"]):
             totals[np.searchsorted(every, k)] += np.frombuffer(c.as_buffer(), dtype="<u4")
@@ -63,13 +65,13 @@ def score_documents(docs: DataFrame, training: Column, mu: float = 8.0) -> DataF
 
     def score(block: pa.Table, answers: pa.Table) -> pa.Table:
         words, flat = tokens(block["text"].to_pylist())
-        keys, _ = ngrams(words, np.ones(len(flat), dtype=bool))
+        keys, where = ngrams(words, flat)
         counts = np.zeros(len(keys), dtype=np.int64)
-        where = _slices(keys, slices)
+        asked_for = _slices(keys, slices)
         for s, c in zip(answers["slice"].to_pylist(), answers["counts"]):
-            counts[where[s]] = np.frombuffer(c.as_buffer(), dtype="<u4")
+            counts[asked_for[s]] = np.frombuffer(c.as_buffer(), dtype="<u4")
         n, v = sum(answers["n"].to_pylist()), sum(answers["v"].to_pylist())
-        return walk(block["doc_id"], words, flat, keys, counts, n, v, mu)
+        return walk(block["doc_id"], words, counts[where[:len(flat)]], counts[where[len(flat):]], n, v, mu)
 
     asked = dealt.groupBy("block").applyInArrow(ask, "block bigint, slice bigint, keys binary, counts binary")
     answers = asked.groupBy("slice").applyInArrow(
@@ -99,12 +101,15 @@ def pairs(words: list[np.ndarray], flat: np.ndarray) -> np.ndarray:
     return (mixed * np.uint64(0xC2B2AE3D27D4EB4F)) ^ (mixed >> np.uint64(29)) | np.uint64(1)
 
 
-def ngrams(words: list[np.ndarray], taught: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of all words and pairs, with their counts in the training texts."""
-    flat = np.concatenate(words)
+def ngrams(words: list[np.ndarray], flat: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted hashes of all words and pairs, and where each word, then each pair, stands among them."""
     both = np.concatenate([flat, pairs(words, flat)])
-    keys = np.unique(both)
-    return keys, np.bincount(np.searchsorted(keys, both[np.tile(taught, 2)]), minlength=len(keys))
+    order = np.argsort(both, kind="stable")  # much faster here than np.unique and a search
+    ordered = both[order]
+    new = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    where = np.empty(len(both), dtype=np.int64)
+    where[order] = np.cumsum(new) - 1
+    return ordered[new], where
 
 
 def _slices(keys: np.ndarray, n: int) -> list[np.ndarray]:
@@ -114,17 +119,19 @@ def _slices(keys: np.ndarray, n: int) -> list[np.ndarray]:
     return np.split(order, np.searchsorted(which[order], np.arange(1, n)))
 
 
-def walk(doc_ids: pa.ChunkedArray, words: list[np.ndarray], flat: np.ndarray, keys: np.ndarray,
-         counts: np.ndarray, n: int, v: int, mu: float) -> pa.Table:
-    """Score all texts of a block; the state after a word is that word, so the steps run side by side."""
+def walk(doc_ids: pa.ChunkedArray, words: list[np.ndarray], seen: np.ndarray, arc: np.ndarray, n: int, v: int,
+         mu: float) -> pa.Table:
+    """Score all texts of a block; the state after a word is that word, so the steps run side by side.
+
+    seen and arc: the corpus counts of each token, and of each with the one before it.
+    """
     starts = np.cumsum([0] + [len(w) for w in words[:-1]])
-    seen = counts[np.searchsorted(keys, flat)].astype(np.float64)
-    root = np.where(seen > 0, seen - DISCOUNT, DISCOUNT * v) / n if n else np.ones(len(flat))
+    seen = seen.astype(np.float64)
+    root = np.where(seen > 0, seen - DISCOUNT, DISCOUNT * v) / n if n else np.ones(len(seen))
     state = np.empty_like(seen)  # how often the state's word was seen; a text starts where others end
     state[1:] = seen[:-1]
     ends = starts + [len(w) - 1 for w in words]
     state[starts] = seen[ends]
-    arc = counts[np.searchsorted(keys, pairs(words, flat))]
     failure = mu / (state + mu)
     weight = np.where(arc > 0, arc / (state + mu) + failure * root, failure * root)
     base = np.log10((seen + 0.5) / (n + 0.5 * (v + 1)))
