@@ -6,8 +6,9 @@ contexts are counted over all documents, and a term's disclosure is the part of
 (-log2 of its frequency) that seeing the term reveals. Terms at or over the threshold are spans too, in
 every document, and sanitising replaces all spans by their kind.
 
-Positions count code points. Null texts have no spans and stay null; rows with a repeated doc_id are
-searched one by one and count once as evidence. Only DataFrame functions are used.
+Positions count code points. Null texts have no spans and stay null. Rows with a repeated doc_id are
+searched one by one; near an entity they are one piece of evidence, in a term's frequency they count
+each time. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -98,18 +99,19 @@ def disclosing_terms(docs: DataFrame, spans: DataFrame, min_contexts: int = 3, t
              .where(F.col("contexts") >= min_contexts))
     pairs = stored(pairs.join(near.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity")), "entity"),
                    "pairs")
-    # One pass over all words of all documents keeps those that may disclose something.
-    found = stored(docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(
+    # Most words near entities are common ones. Counts of the whole vocabulary rule them out before
+    # any term is looked up document by document.
+    every_word = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-        .join(pairs.select("term").distinct(), "term").distinct(), "terms")
+    vocabulary = every_word.groupBy("term").agg(F.count("*").alias("with_term"))
     everything = docs.select(F.count("*").alias("n"))
-    counted = pairs.join(found.groupBy("term").agg(F.count("*").alias("with_term")), "term").crossJoin(
-        F.broadcast(everything))  # one row
+    counted = pairs.join(vocabulary, "term").crossJoin(F.broadcast(everything))  # one row
     information = F.log2(F.col("n") / F.col("with_entity"))
     left = F.log2(F.col("with_term") / F.col("together"))
-    telling = counted.where(information - left >= threshold * information).where(information > 0)
-    return (found.join(telling.select("term").distinct(), "term").groupBy("doc_id")
-            .agg(F.array_sort(F.collect_set("term")).alias("terms")))
+    telling = stored(counted.where(information - left >= threshold * information).where(information > 0)
+                     .select("term").distinct(), "telling_terms")
+    return stored(every_word.join(telling, "term").groupBy("doc_id")
+                  .agg(F.array_sort(F.collect_set("term")).alias("terms")), "document_terms")
 
 
 def find_personal_data(docs: DataFrame, min_contexts: int = 3, threshold: float = 0.8) -> DataFrame:
