@@ -1,9 +1,11 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are trained, one on toxic and one on ordinary text. A window (one word in
-a fixed frame) that compresses better with the toxic dictionary than with the ordinary one speaks
-for toxicity. How many such windows a document has gives its score, through rates measured on
-labelled documents that the dictionaries have not seen.
+Two zstandard dictionaries are made, one from toxic and one from ordinary text. A window (one word in
+a fixed frame) speaks for toxicity if it compresses better with the toxic dictionary than with the
+ordinary one and holds a telling stretch of characters. Stretches have any length up to the whole
+word, so that insults built from common syllables are told apart in every script and language. How
+much more frequent its stretch is in toxic text is the window's weight. The sum over a document
+gives its score, through rates measured on labelled documents that the dictionaries have not seen.
 
 The training sample is bounded: at most `max_toxic` and `max_ordinary` labelled documents, those
 whose ids have the smallest hashes. Every document is scored over its whole text. Null and empty
@@ -12,6 +14,7 @@ texts have no window and get the rate of such documents. Without toxic labels ev
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -26,7 +29,7 @@ from storeshelf.llm.text import map_batches
 # A window stands between these bytes, both known to either dictionary's user: zstandard looks for
 # no match in the last eight bytes of its input and leaves very short inputs as they are.
 BEFORE, AFTER = bytes(range(1, 17)), b"\x11\x12\x13\x14\x15\x16\x17\x18\x19"
-RUN = 5  # shortest run of bytes worth a place in the toxic dictionary
+SHORTEST = 4  # characters of a telling stretch; the spaces around a word count
 CACHED_WINDOWS = 300_000
 
 
@@ -34,8 +37,9 @@ CACHED_WINDOWS = 300_000
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
-    least_gain: int
-    rates: tuple[float, ...]  # by the number of telling windows, the last for all larger numbers
+    telling: dict[str, float]  # weight of each telling stretch
+    least: float  # sum of weights from which a document is likelier toxic than not
+    rates: tuple[float, ...]  # without weight, under `least`, from there on, and from twice that on
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1500,
@@ -52,53 +56,86 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1500,
 
 
 def windows(text: str | None) -> set[bytes]:
-    return set((text or "").encode().lower().split())
+    return set((text or "").lower().encode().split())
 
 
 def fit(train: list[tuple[set, int]], check: list[tuple[set, int]]) -> ToxicityModel:
     toxic, ordinary = ([w for w, y in train if y == k] for k in (1, 0))
     if not toxic or not ordinary:
-        return ToxicityModel(b"", b"", 1, (0.0,))
-    model = ToxicityModel(_toxic_dictionary(toxic, ordinary),
-                          _dictionary([b" " + w + b" " for d in ordinary for w in sorted(d)], 4096), 1, (0.0,))
-    gain = compression_gain(model)
-    gains = [([g for g in map(gain, ws) if g > 0], y) for ws, y in check]
-    right = {g: sum((max(gs, default=0) >= g) == bool(y) for gs, y in gains) for g in range(1, 12)}
-    best = [g for g in right if right[g] == max(right.values())]
-    least = best[len(best) // 2]
+        return ToxicityModel(b"", b"", {}, 1.0, (0.0,))
+    telling = telling_stretches(toxic, ordinary)
+    model = ToxicityModel(_toxic_dictionary(toxic, telling),
+                          _dictionary([b" " + w + b" " for d in ordinary for w in sorted(d)], 4096), telling, 1.0, (0.0,))
+    weight = window_weight(model)
+    sums = [(math.fsum(map(weight, ws)), y) for ws, y in check]
+    right = {k / 4: sum((n >= k / 4) == bool(y) for n, y in sums) for k in range(4, 80)}
+    least = max(right, key=right.get)  # of equally good ones the first, which finds most toxic documents
     base = len(toxic) / len(train)
     rates, low = [], 0.0
-    for n in range(4):  # a little of the base rate keeps rare counts off 0 and 1
-        ys = [y for gs, y in gains if min(3, sum(g >= least for g in gs)) == n]
+    for band in range(4):  # a little of the base rate keeps rare sums off 0 and 1
+        ys = [y for n, y in sums if _band(n, least) == band]
         low = max(low, (sum(ys) + base) / (len(ys) + 1))
         rates.append(low)
-    return ToxicityModel(model.toxic, model.ordinary, least, tuple(rates))
-
-
-def _toxic_dictionary(toxic: list[set], ordinary: list[set], size: int = 4096) -> bytes:
-    """Trained on the stretches of toxic documents whose runs of bytes ordinary ones hardly have."""
-    def runs(docs: list[set]) -> Counter:
-        out: Counter = Counter()
-        for word, n in Counter(w for d in docs for w in d).items():
-            x = b" " + word + b" "
-            for g in {x[i:i + RUN] for i in range(len(x) - RUN + 1)}:
-                out[g] += n
-        return out
-
-    here, there = runs(toxic), runs(ordinary)
-    telling = {g for g, n in here.items() if n >= max(3, 0.01 * len(toxic))
-               and n / len(toxic) >= 15 * (there[g] + 1) / len(ordinary)}
-    samples = []
-    for doc in toxic:
-        for word in sorted(doc):
-            x, start, end = b" " + word + b" ", None, 0
-            for i in range(len(x) - RUN + 2):
-                if x[i:i + RUN] in telling:
-                    start, end = (i if start is None else start), i + RUN
-                elif start is not None and i >= end - RUN + 1:
-                    samples.append(x[start:end] + b"\n")
-                    start = None
-    return _dictionary(samples, size) if samples else b""
+    return ToxicityModel(model.toxic, model.ordinary, telling, least, tuple(rates))
+
+
+def _band(total: float, least: float) -> int:
+    return (total > 0) + (total >= least) + (total >= 2 * least)
+
+
+def telling_stretches(toxic: list[set], ordinary: list[set], ratio: float = 15, support: float = 0.02) -> dict[str, float]:
+    """Stretches of characters that are `ratio` times as frequent in toxic documents, with the ratio's logarithm.
+
+    A stretch is as frequent as the shorter ones in it at most, so each length only looks where the one
+    before was frequent.
+    """
+    here, there = ({f" {w.decode()} ": n for w, n in Counter(w for d in docs for w in d).items()}
+                   for docs in (toxic, ordinary))
+    least, length, frequent, out = max(3, support * len(toxic)), SHORTEST, None, {}
+    while here:
+        counts = _count(here, length, lambda s: frequent is None or (s[1:] in frequent and s[:-1] in frequent))
+        frequent = {s for s, n in counts.items() if n >= least}
+        here, there = ({x: n for x, n in words.items() if not frequent.isdisjoint(_stretches(x, length))}
+                       for words in (here, there))
+        usual = _count(there, length, frequent.__contains__)
+        for s in frequent:
+            times = counts[s] / len(toxic) / ((usual[s] + 1) / len(ordinary))
+            if times >= ratio:
+                out[s] = math.log(times)
+        length += 1
+    return out
+
+
+def _stretches(x: str, length: int) -> set[str]:
+    return {x[i:i + length] for i in range(len(x) - length + 1)}
+
+
+def _count(words: dict[str, int], length: int, wanted) -> Counter:
+    out: Counter = Counter()
+    for x, n in words.items():
+        for s in _stretches(x, length):
+            if wanted(s):
+                out[s] += n
+    return out
+
+
+def _toxic_dictionary(toxic: list[set], telling: dict[str, float]) -> bytes:
+    """All that telling stretches cover of the words of toxic documents, the most frequent last."""
+    lengths = sorted({len(s) for s in telling}, reverse=True)
+    covered: Counter = Counter()
+    for word, n in Counter(w for d in toxic for w in d).items():
+        x, start, end = f" {word.decode()} ", 0, 0
+        for i in range(len(x)):
+            stop = next((i + k for k in lengths if x[i:i + k] in telling), 0)
+            if stop and i > end:
+                covered[x[start:end]] += n
+                start = i
+            elif stop and not end:
+                start = i
+            end = max(end, stop)
+        covered[x[start:end]] += n
+    del covered[""]
+    return "\n".join(sorted(covered, key=lambda s: (covered[s], s))).encode()
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
@@ -109,8 +146,8 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(dict.fromkeys(samples))[:size]
 
 
-def compression_gain(model: ToxicityModel):
-    """A function from a window to the bytes that the toxic dictionary saves over the ordinary one."""
+def window_weight(model: ToxicityModel):
+    """A function from a window to its weight: 0 unless the toxic dictionary saves bytes over the ordinary one."""
     def compressor(content: bytes) -> zstandard.ZstdCompressor:
         data = zstandard.ZstdCompressionDict(content + BEFORE, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         params = zstandard.ZstdCompressionParameters.from_level(
@@ -120,33 +157,34 @@ def compression_gain(model: ToxicityModel):
         return zstandard.ZstdCompressor(dict_data=data, compression_params=params)
 
     with_toxic, with_ordinary = compressor(model.toxic), compressor(model.ordinary)
-    known = {model.toxic[i:i + RUN] for i in range(len(model.toxic) - RUN + 1)}
-    cache: dict[bytes, int] = {}
-
-    def gain(word: bytes) -> int:
-        saved = cache.get(word)
-        if saved is None:
-            x = b" " + word + b" "
-            # A window without a run in common with the toxic dictionary can't gain from it.
-            if known.isdisjoint([x[i:i + RUN] for i in range(len(x) - RUN + 1)]):
-                saved = 0
-            else:
-                x = BEFORE + x + AFTER
-                saved = len(with_ordinary.compress(x)) - len(with_toxic.compress(x))
+    lengths = sorted({len(s) for s in model.telling})
+    parts = {p for s in model.telling for p in _stretches(s, SHORTEST)}
+    cache: dict[bytes, float] = {}
+
+    def weight(word: bytes) -> float:
+        found = cache.get(word)
+        if found is None:
+            x, found = f" {word.decode()} ", 0.0
+            if not parts.isdisjoint([x[i:i + SHORTEST] for i in range(len(x) - SHORTEST + 1)]):
+                found = max((model.telling.get(s, 0.0) for k in lengths for s in _stretches(x, k)), default=0.0)
+            if found:
+                framed = BEFORE + b" " + word + b" " + AFTER
+                if len(with_toxic.compress(framed)) >= len(with_ordinary.compress(framed)):
+                    found = 0.0
             if len(cache) < CACHED_WINDOWS:
-                cache[word] = saved
-        return saved
+                cache[word] = found
+        return found
 
-    return gain
+    return weight
 
 
 def rater(model: ToxicityModel):
     """A function from a text to its score and its number of telling windows."""
-    gain = compression_gain(model)
+    weight = window_weight(model)
 
     def rate(text: str | None) -> tuple[float, int]:
-        n = sum(gain(w) >= model.least_gain for w in windows(text))
-        return model.rates[min(n, len(model.rates) - 1)], n
+        weights = [x for x in map(weight, windows(text)) if x]
+        return model.rates[min(_band(math.fsum(weights), model.least), len(model.rates) - 1)], len(weights)
     return rate
 
 

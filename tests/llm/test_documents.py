@@ -208,6 +208,29 @@ def test_toxicity_on_held_out_rows(spark):
     assert toxicity.train_toxicity(docs, labels.limit(0)).rates == (0.0,)
 
 
+def test_toxicity_of_words_built_from_common_accented_syllables():
+    """Insults made up for the test: a stem of common syllables with changing endings, in a rare language."""
+    rng = np.random.default_rng(5)
+    french, english = ["ré", "eux", "é", "eau", "ou", "è", "re", "ment"], ["th", "er", "on", "an", "ti", "ing"]
+    rows = []
+    for i in range(1200):
+        parts = french if i % 4 == 0 else english
+        words = ["".join(rng.choice(parts, 3)) for _ in range(60)]
+        words = [w for w in words if not w.startswith("réeux")]
+        if i % 20 == 0:
+            words += ["réeux" + "".join(rng.choice(french, 2)) for _ in range(4)]
+        elif i % 20 == 1:
+            words.append("blockhead")
+        elif i % 40 == 4:
+            words.append("réeux" + rng.choice(french))
+        rows.append((toxicity.windows(" ".join(words)), int(i % 20 < 2)))
+    model = toxicity.fit(rows[:600], rows[600:900])
+    weight = toxicity.window_weight(model)
+    found = [sum(map(weight, words)) >= model.least for words, _ in rows[900:]]
+    assert sum(f == bool(y) for f, (_, y) in zip(found, rows[900:])) >= 295
+    assert sum(found[::20]) >= 14 and sum(found[1::20]) == 15
+
+
 def test_quality_on_held_out_rows(spark):
     docs, labels = labelled(spark)
     model = cotraining.train_quality(docs, labels.where("doc_id < 150"))
