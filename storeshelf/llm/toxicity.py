@@ -65,7 +65,7 @@ def fit(train: list[tuple[set, int]], check: list[tuple[set, int]]) -> ToxicityM
         return ToxicityModel(b"", b"", {}, 1.0, (0.0,))
     telling = telling_stretches(toxic, ordinary)
     model = ToxicityModel(_toxic_dictionary(toxic, telling),
-                          _dictionary([b" " + w + b" " for d in ordinary for w in sorted(d)], 4096), telling, 1.0, (0.0,))
+                          _dictionary([b" ".join([b"", *sorted(d), b""]) for d in ordinary], 4096), telling, 1.0, (0.0,))
     weight = window_weight(model)
     sums = [(math.fsum(map(weight, ws)), y) for ws, y in check]
     right = {k / 4: sum((n >= k / 4) == bool(y) for n, y in sums) for k in range(4, 80)}
@@ -139,7 +139,7 @@ def _toxic_dictionary(toxic: list[set], telling: dict[str, float]) -> bytes:
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
-    samples = samples[:500_000]
+    """Trained on one sample per document, so that all of them count, however many words they have."""
     try:
         return zstandard.train_dictionary(size, samples, k=16, d=8).as_bytes()
     except zstandard.ZstdError:  # too few samples to choose from: all of them fit

@@ -231,6 +231,13 @@ def test_toxicity_of_words_built_from_common_accented_syllables():
     assert sum(found[::20]) >= 14 and sum(found[1::20]) == 15
 
 
+def test_ordinary_dictionary_learns_from_the_last_documents_too():
+    first = [({b"a%d" % i for i in range(n, n + 1000)}, 0) for n in range(0, 500_000, 1000)]
+    last = [({b"commonplace%d" % i for i in range(1000)}, 0)] * 500
+    model = toxicity.fit([*first, *last, ({b"blockhead"}, 1)], [])
+    assert b"commonplace" in model.ordinary
+
+
 def test_quality_on_held_out_rows(spark):
     docs, labels = labelled(spark)
     model = cotraining.train_quality(docs, labels.where("doc_id < 150"))
