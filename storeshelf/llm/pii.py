@@ -1,14 +1,14 @@
 """Information-theoretic sanitisation of personal data.
 
 Mail addresses, IP addresses, card and phone numbers are the protected entities. The corpus then tells
-which other terms give an entity away: terms that stand near the same entity in several different
-contexts are counted over all documents, and a term's disclosure is the part of the entity's information
+which other terms give an entity away: terms that share several different documents with the same entity
+are counted over all documents, and a term's disclosure is the part of the entity's information
 (-log2 of its frequency) that seeing the term reveals. Terms at or over the threshold are spans too, in
 every document, and sanitising replaces all spans by their kind.
 
 Positions count code points. Null texts have no spans and stay null. Rows with a repeated doc_id are
-searched one by one; near an entity they are one piece of evidence, in a term's frequency they count
-each time. Only DataFrame functions are used.
+searched one by one and count each time in frequencies. Copies and near copies of a text are one piece
+of evidence. Only DataFrame functions are used.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeshelf.llm.components import connected_components
 from storeshelf.llm.text import stored
 
 # Possessive quantifiers and the look at the byte before keep long runs linear and match the same text
@@ -27,8 +28,8 @@ PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
 SPAN = "array<struct<start:int,kind_no:int,end:int,kind:string>>"
-CONTEXT = 40  # characters on either side of an entity in which terms count as near it
 TERM = r"\p{L}{3,}"
+BANDS = 8  # pairs of minima by which near copies are found: nearly all at 3/4 common word triples, few under 1/10
 
 
 def matches(text: Column, pattern: Column, kind: str, kind_no: int, valid=None) -> Column:
@@ -79,27 +80,49 @@ def entity_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[F.coalesce(k, none) for k in kinds]))
 
 
+def different_texts(texts: DataFrame) -> DataFrame:
+    """copy and text_group: one group for all near copies of a text. texts: copy, triples (hashes of word triples)."""
+    minima = F.transform(F.sequence(F.lit(1), F.lit(2 * BANDS)), lambda k: F.array_min(
+        F.transform("triples", lambda t: F.xxhash64(t, k))))
+    bands = stored(texts.select("copy", minima.alias("m")).select("copy", F.explode(F.array(
+        *[F.xxhash64(F.lit(b), F.col("m")[2 * b], F.col("m")[2 * b + 1]) for b in range(BANDS)])).alias("band")), "bands")
+    first = stored(bands.groupBy("band").agg(F.min("copy").alias("b"), F.count("*").alias("n")).where("n > 1"),
+                   "shared_bands")
+    groups = connected_components(bands.join(first, "band").select(F.col("copy").alias("a"), "b"))
+    return texts.select("copy").join(groups.withColumnRenamed("node", "copy"), "copy", "left").select(
+        "copy", F.coalesce("component", "copy").alias("text_group"))
+
+
 def disclosing_terms(docs: DataFrame, spans: DataFrame, min_contexts: int = 3, threshold: float = 0.8) -> DataFrame:
     """doc_id and terms: the terms of each document that give away an entity.
 
-    spans: doc_id, text, spans of the documents that hold entities. Contexts are told apart by the
-    words next to the entity, so copies of one passage are one context.
+    spans: doc_id, text, spans of the documents that hold entities. Evidence is the number of different
+    documents that hold both, wherever they stand; copies and near copies are one document.
     """
-    near = (spans.select("doc_id", "text", F.explode("spans").alias("s"))
-            .select("doc_id", F.expr("substring(text, s.start + 1, s.end - s.start)").alias("entity"),
-                    F.expr(f"lower(substring(text, greatest(s.start - {CONTEXT}, 0) + 1, least(s.start, {CONTEXT})))")
-                    .alias("left"),
-                    F.expr(f"lower(substring(text, s.end + 1, {CONTEXT}))").alias("right"))
-            .withColumn("context", F.xxhash64(F.regexp_extract("left", r"(\S+)\s*$", 1),
-                                              F.regexp_extract("right", r"^\s*(\S+)", 1))))
-    near = stored(near, "contexts")
-    words = F.explode(F.array_distinct(F.regexp_extract_all(F.concat_ws(" ", "left", "right"), F.lit(TERM), F.lit(0))))
-    pairs = (near.select("entity", "context", "doc_id", words.alias("term")).groupBy("entity", "term")
-             .agg(F.countDistinct("context").alias("contexts"), F.countDistinct("doc_id").alias("together"))
-             .where(F.col("contexts") >= min_contexts))
-    pairs = stored(pairs.join(near.groupBy("entity").agg(F.countDistinct("doc_id").alias("with_entity")), "entity"),
-                   "pairs")
-    # Most words near entities are common ones. Counts of the whole vocabulary rule them out before
+    spans = spans.withColumn("copy", F.xxhash64("text"))
+    entity = F.explode(F.array_distinct(F.transform("spans", lambda s: F.col("text").substr(
+        s["start"] + 1, s["end"] - s["start"]))))
+    holders = stored(spans.select("copy", entity.alias("entity")).groupBy("entity", "copy")
+                     .agg(F.count("*").alias("rows")), "holders")
+    # An entity in fewer texts than that can't have the evidence, so its documents need no further look.
+    repeated = stored(holders.groupBy("entity").agg(F.count("*").alias("texts"), F.sum("rows").alias("with_entity"))
+                      .where(F.col("texts") >= min_contexts).drop("texts"), "repeated_entities")
+    holders = stored(holders.join(repeated, "entity"), "holders")
+    rest = F.lower(F.regexp_replace(sanitised(F.col("text"), F.col("spans")), r"\[(?:EMAIL|IP|CARD|PHONE)\]", " "))
+    wanted = stored(holders.select("copy").distinct(), "wanted_texts")
+    texts = (spans.join(wanted, "copy", "left_semi").groupBy("copy").agg(F.min(rest).alias("rest"))
+             .select("copy", F.array_distinct(F.regexp_extract_all("rest", F.lit(TERM), F.lit(0))).alias("terms"),
+                     F.split(F.trim("rest"), r"\s+").alias("words")))
+    texts = stored(texts, "texts")
+    triples = F.transform(F.sequence(F.lit(0), F.greatest(F.size("words") - 3, F.lit(0))), lambda i: F.xxhash64(
+        *[F.get("words", i + k) for k in range(3)]))
+    groups = stored(different_texts(stored(texts.select("copy", triples.alias("triples")), "triples")), "text_groups")
+    pairs = stored(holders.join(groups, "copy").join(texts.select("copy", F.explode("terms").alias("term")), "copy")
+                   .groupBy("entity", "term").agg(F.countDistinct("text_group").alias("contexts"),
+                                                  F.sum("rows").alias("together"),
+                                                  F.first("with_entity").alias("with_entity"))
+                   .where(F.col("contexts") >= min_contexts), "pairs")
+    # Most words beside entities are common ones. Counts of the whole vocabulary rule them out before
     # any term is looked up document by document.
     every_word = docs.select("doc_id", F.explode(F.array_distinct(F.regexp_extract_all(
         F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))

@@ -150,6 +150,21 @@ def test_terms_that_give_an_entity_away_are_found(spark):
     assert "term" in found[0] and found[64] == ["term"] and found[65] == [] and found[10] == []
 
 
+def test_name_in_the_same_place_of_different_documents_is_found(spark):
+    """Signatures made up for the test; near copies of one letter are no evidence."""
+    def words(i, n=40):
+        return [f"{a}{b}" for a, b in zip(np.random.default_rng(i).choice(list("bcdfgklmnp"), n),
+                                          np.random.default_rng(i + 999).choice(["alo", "eni", "iru", "osa", "uté"], n))]
+    texts = [" ".join(words(i)) + " Regards, Quillfeather a@b.example Sales" for i in range(12)]
+    letter = words(77)
+    texts += [" ".join(["Nightingale", *letter[:i], "changed", *letter[i + 1:]]) + " c@d.example" for i in range(12)]
+    texts += [" ".join(words(i)) + " Regards, Sales" for i in range(100, 200)] + ["Quillfeather", "Nightingale"]
+    found = {r.doc_id: [r.text[s.start:s.end] for s in r.pii_spans if s.kind == "term"]
+             for r in pii.find_personal_data(table(spark, texts)).collect()}
+    assert all(found[i] == ["Quillfeather"] for i in range(12)) and found[len(texts) - 2] == ["Quillfeather"]
+    assert not any(found[i] for i in range(12, len(texts)) if i != len(texts) - 2)
+
+
 def test_token_files_round_trip(spark, tmp):
     import zlib
     from tokenizers import Tokenizer
