@@ -1,12 +1,12 @@
 """Quality classifier by co-training on two views of a document.
 
 One logistic classifier sees the text's content (symbols, capitals, repetition, layout), the other
-the page's metadata (source, language, length). Over some rounds each labels the documents of an
-unlabelled pool that it is surest about, for the other to learn from. On labelled documents that
+the page's metadata (source, language, length). Over some rounds each scores all unlabelled documents
+and labels those that it is surest about, for the other to learn from. On labelled documents that
 neither has learned from, both are calibrated and combined; the result scores all documents.
 
-Training takes a bounded sample: at most `max_labelled` labelled and `max_pool` other documents, those
-whose ids have the smallest hashes. Every document is scored over its whole text. Null and empty
+The labelled sample is bounded: at most `max_labelled` documents, those whose ids have the smallest
+hashes. Of the others only the few chosen ones leave the cluster. Every document is scored over its whole text. Null and empty
 texts have content features of zero; unknown metadata counts as a value of its own. Without labels
 of both kinds every score is 0.5.
 """
@@ -16,12 +16,13 @@ from __future__ import annotations
 import math
 import zlib
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storeshelf.llm.text import map_batches
+from storeshelf.llm.text import map_batches, stored
 
 SCHEMA = "doc_id bigint, text_score double, meta_score double, score double, kept boolean"
 
@@ -72,28 +73,31 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(np.column_stack(odds), -30, 30)))
 
 
-def fit(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = 5,
+def fit(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray, unlabelled: DataFrame, rounds: int = 5,
         surest: int = 50) -> QualityModel | None:
-    """labels: 1, 0, or -1 for the unlabelled pool. None without both kinds of labels."""
-    known = np.flatnonzero(labels >= 0)
-    check, learn = known[::4], np.setdiff1d(known, known[::4])
+    """labels: 1 or 0. unlabelled: row, doc_id, content, metadata. None without both kinds of labels."""
+    check = np.arange(len(labels))[::4]
+    learn = np.setdiff1d(np.arange(len(labels)), check)
     if any(len(set(labels[part].tolist())) < 2 for part in (learn, check)):
         return None
     views = (content, metadata)
-    taught = [labels.astype(float), labels.astype(float)]
-    rows = [learn, learn]
+    lessons = [(x[learn], labels[learn].astype(float)) for x in views]
+    known: tuple[set, set] = (set(), set())  # the unlabelled rows that each view has learned from
     share = labels[learn].mean()
+    wanted = (round(surest * (1 - share)), round(surest * share))
     for _ in range(rounds):
-        weights = [logistic(x[r], t[r]) for x, r, t in zip(views, rows, taught)]
+        weights = [logistic(*lesson) for lesson in lessons]
+        chosen = surest_rows(unlabelled, weights, [[n + len(known[1 - view]) for n in wanted] for view in (0, 1)])
         for view, other in ((0, 1), (1, 0)):
-            free = np.setdiff1d(np.flatnonzero(labels < 0), rows[other])
-            odds = views[view][free] @ weights[view]
-            order = np.argsort(odds, kind="stable")
-            for label, best in ((0, order[:round(surest * (1 - share))]), (1, order[::-1][:round(surest * share)])):
-                sure = best[(odds[best] > 2) if label else (odds[best] < -2)]
-                taught[other][free[sure]] = label
-                rows[other] = np.union1d(rows[other], free[sure])
-    weights = [logistic(x[r], t[r]) for x, r, t in zip(views, rows, taught)]
+            for label in (0, 1):
+                new = [r for r in chosen if (r.view, r.label) == (view, label) and r.row not in known[other]]
+                new = [r for r in sorted(new, key=lambda r: (-r.sure, r.doc_id or 0, r.row))[:wanted[label]] if r.sure > 2]
+                if new:
+                    x, y = lessons[other]
+                    lessons[other] = (np.vstack([x, [(r.content, r.metadata)[other] for r in new]]),
+                                      np.append(y, [float(label)] * len(new)))
+                    known[other].update(r.row for r in new)
+    weights = [logistic(*lesson) for lesson in lessons]
     odds = [x[check] @ w for x, w in zip(views, weights)]
     ones = np.ones(len(check))
     calibration = tuple(logistic(np.column_stack([ones, o]), labels[check], 0.1) for o in odds)
@@ -102,32 +106,43 @@ def fit(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: i
     return QualityModel(weights[0], weights[1], calibration, combination)
 
 
+def surest_rows(unlabelled: DataFrame, weights: list[np.ndarray], counts: list[list[int]]) -> list:
+    """For each view and label the `counts[view][label]` rows of the whole table with the clearest log-odds."""
+    parts = []
+    for view, name in enumerate(("content", "metadata")):
+        odds = sum((F.col(name)[i] * float(w) for i, w in enumerate(weights[view])), F.lit(0.0))
+        for label in (0, 1):
+            parts.append(unlabelled.select("row", "doc_id", "content", "metadata", F.lit(view).alias("view"),
+                                           F.lit(label).alias("label"), (odds if label else -odds).alias("sure"))
+                         .orderBy(F.desc("sure"), "doc_id", "row").limit(counts[view][label]))
+    return reduce(DataFrame.union, parts).collect()
+
+
 def _views(batch: dict) -> tuple[np.ndarray, np.ndarray]:
     return (np.array([content_view(t) for t in batch["text"]]).reshape(-1, 9),
             np.array([metadata_view(*m) for m in zip(batch["source"], batch["lang"], batch["n_chars"])]).reshape(-1, 26))
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000, max_pool: int = 4000) -> QualityModel | None:
+def train_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = 4000) -> QualityModel | None:
     order = F.xxhash64("doc_id")
     known = labels.where("quality in (0, 1) and doc_id is not null").select("doc_id", "quality").dropDuplicates(["doc_id"])
     known = known.orderBy(order, "doc_id").limit(max_labelled)
-    pool = (docs.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
-            .distinct().orderBy(order, "doc_id").limit(max_pool).select("doc_id", F.lit(-1).alias("quality")))
 
     def make():
         def features(batch: dict) -> dict:
             content, metadata = _views(batch)
-            return {"doc_id": batch["doc_id"], "quality": batch["quality"],
-                    "content": content.tolist(), "metadata": metadata.tolist()}
+            return {"doc_id": batch["doc_id"], "content": content.tolist(), "metadata": metadata.tolist()}
         return features
 
-    sample = (docs.select("doc_id", "text", "source", "lang", "n_chars")
-              .join(F.broadcast(known.union(pool)), "doc_id"))
-    rows = (map_batches(sample, make, "doc_id bigint, quality int, content array<double>, metadata array<double>")
-            .orderBy(order, "doc_id", "content").limit(2 * (max_labelled + max_pool)).collect())
+    features = stored(map_batches(docs.select("doc_id", "text", "source", "lang", "n_chars"), make,
+                                  "doc_id bigint, content array<double>, metadata array<double>")
+                      .withColumn("row", F.monotonically_increasing_id()), "quality_features")
+    rows = (features.join(F.broadcast(known), "doc_id").orderBy(order, "doc_id", "content")
+            .limit(2 * max_labelled).collect())
     if not rows:
         return None
-    return fit(*(np.array([r[c] for r in rows]) for c in ("content", "metadata", "quality")))
+    unlabelled = stored(features.join(labels.select("doc_id").distinct(), "doc_id", "left_anti"), "unlabelled")
+    return fit(*(np.array([r[c] for r in rows]) for c in ("content", "metadata", "quality")), unlabelled)
 
 
 def score_quality(docs: DataFrame, model: QualityModel | None) -> DataFrame:

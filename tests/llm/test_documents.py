@@ -260,3 +260,13 @@ def test_quality_on_held_out_rows(spark):
     assert sum(kept[i] == (i % 3 != 0) for i in range(150, 240)) >= 85
     assert cotraining.score_quality(table(spark, ODD), model).count() == len(ODD)
     assert {r.score for r in cotraining.score_quality(docs, None).collect()} == {0.5}
+
+
+def test_surest_documents_come_from_the_whole_table(spark):
+    rows = spark.range(20_000).select(
+        F.col("id").alias("row"), F.col("id").alias("doc_id"),
+        F.array(F.lit(1.0), F.when(F.col("id") % 5000 == 4321, 9.0).otherwise(0.0)).alias("content"),
+        F.array(F.lit(1.0), -F.col("id").cast("double")).alias("metadata"))
+    chosen = cotraining.surest_rows(rows, [np.array([0.0, 1.0])] * 2, [[0, 4], [2, 0]])
+    assert sorted((r.view, r.label, r.row) for r in chosen) == [
+        (0, 1, 4321), (0, 1, 9321), (0, 1, 14321), (0, 1, 19321), (1, 0, 19998), (1, 0, 19999)]
