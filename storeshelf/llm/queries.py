@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeshelf.llm import (bpe, cotraining, embedding_dedup, mixing, ngram_lm, pii, quality_rules, simhash,
-                            token_files, toxicity)
+from storeshelf.llm import (bpe, cotraining, embedding_dedup, mixing, ngram_lm, pii, quality_rules, resampling,
+                            simhash, token_files, toxicity, vector_search)
 from storeshelf.llm.text import held_out, read_table
 from storeshelf.session import work_dir
 
@@ -86,3 +86,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out(0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         "n_telling")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their wording resembles the benchmark's."""
+    return resampling.draw_like(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return vector_search.nearest(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
