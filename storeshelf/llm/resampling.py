@@ -17,6 +17,7 @@ documents the result is empty; without a target all buckets are compared with an
 from __future__ import annotations
 
 import zlib
+from array import array
 
 import numpy as np
 from pyspark.sql import DataFrame, Window
@@ -26,6 +27,7 @@ from storeshelf.llm.text import map_batches, stored
 
 # ASCII letters are lowered, digits and all bytes of other characters stay, the rest separates words.
 LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).lower()
+TOGETHER = 256  # documents hashed at once
 CRC_STEP = np.array([zlib.crc32(bytes([b]), 0xFFFFFFFF) ^ 0xFFFFFFFF for b in range(256)], dtype=np.uint32)
 
 
@@ -60,7 +62,7 @@ class Shift:
         return sums
 
 
-def running_sums(words: list[bytes], before: list[int], after: list[int]) -> None:
+def running_sums(words: list[bytes], before: array, after: array) -> None:
     """Append the sums of the document up to the start and up to the end of every word."""
     crc = 0
     for word in words:
@@ -77,13 +79,13 @@ def hash_runs(docs: DataFrame, buckets: int = 10_000, max_run: int = 2) -> DataF
     def make():
         shift = Shift()
 
-        def run(batch: dict) -> dict:
-            before, after, ends = [], [], [0]
-            sizes: list[int] = []
-            for text in batch["text"]:
+        def hashed(texts: list) -> tuple[list[int], list[bytes]]:
+            """Number of words and packed buckets of each text."""
+            before, after, sizes, ends = array("I"), array("I"), array("q"), [0]
+            for text in texts:
                 words = (text or b"").translate(LETTERS).split()
                 running_sums(words, before, after)
-                sizes += map(len, words)
+                sizes.extend(map(len, words))
                 ends.append(len(sizes))
             first, last = np.array(before, dtype=np.uint32), np.array(after, dtype=np.uint32)
             stop = np.cumsum(np.array(sizes, dtype=np.int64) + 1)
@@ -92,10 +94,18 @@ def hash_runs(docs: DataFrame, buckets: int = 10_000, max_run: int = 2) -> DataF
             for n in range(min(max_run, len(sizes))):  # runs across two documents are never read
                 m = len(sizes) - n
                 runs.append(((last[n:] ^ shift(first[:m], stop[n:] - start[:m])) % buckets).astype(kind))
-            packed = [b"".join(r[a:b - n].tobytes() for n, r in enumerate(runs) if b - n > a)
-                      for a, b in zip(ends, ends[1:])]
-            return {"doc_id": batch["doc_id"], "n_words": np.diff(ends),
-                    "n_features": [len(p) // kind.itemsize for p in packed], "runs": packed}
+            return ([b - a for a, b in zip(ends, ends[1:])],
+                    [b"".join(r[a:b - n].tobytes() for n, r in enumerate(runs) if b - n > a)
+                     for a, b in zip(ends, ends[1:])])
+
+        def run(batch: dict) -> dict:
+            n_words, runs = [], []
+            for at in range(0, len(batch["text"]), TOGETHER):
+                n, packed = hashed(batch["text"][at:at + TOGETHER])
+                n_words += n
+                runs += packed
+            return {"doc_id": batch["doc_id"], "n_words": n_words,
+                    "n_features": [len(r) // kind.itemsize for r in runs], "runs": runs}
         return run
 
     return map_batches(docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text")), make,
