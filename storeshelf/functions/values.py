@@ -37,6 +37,12 @@ def to_decimal(col: Column, precision: int, scale: int) -> Column:
     return F.round(digits15, scale).try_cast(f"decimal({precision},{scale})")
 
 
+def decimal_sql(column: str, precision: int, scale: int) -> str:
+    """`to_decimal` of a column as SQL text."""
+    digits15 = f"try_cast(format_string('%.15g', {column}) AS DECIMAL(38,18))"
+    return f"try_cast(round({digits15}, {scale}) AS DECIMAL({precision},{scale}))"
+
+
 def exact_mean(col: Column) -> Column:
     """Mean of the non-NULL values as exact sum / count (no intermediate rounding)."""
     return F.try_divide(F.sum(col), F.count(col))

@@ -13,33 +13,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeshelf.functions.labels import outlet_type_rank, price_tier, surrogate_key
-from storeshelf.functions.values import to_decimal
+from storeshelf.functions.values import decimal_sql
 
 DEFAULT_AS_OF_YEAR = 2025
 
 
-def outlet_age(year_opened: Column, as_of_year: int | None = None) -> Column:
-    """Years since opening, as of `as_of_year` (the current year when None)."""
-    as_of = F.lit(as_of_year) if as_of_year is not None else F.year(F.current_date())
-    return (as_of - year_opened).cast("int")
+def staging_columns(as_of_year: int | None = DEFAULT_AS_OF_YEAR) -> list[str]:
+    """SQL expressions from clean rows to staged ones, for DataFrames and for the published view.
+
+    Store age counts from `as_of_year`, or from the current year when None.
+    """
+    return [
+        "item_identifier AS item_id",
+        "outlet_identifier AS outlet_id",
+        "item_type AS item_category",
+        "item_fat_content AS fat_content",
+        f"{decimal_sql('item_weight', 12, 3)} AS item_weight_kg",
+        f"{decimal_sql('item_visibility', 9, 4)} AS item_shelf_fraction",
+        f"{decimal_sql('item_mrp', 12, 2)} AS item_mrp",
+        "outlet_type",
+        "outlet_size",
+        "outlet_location_type AS outlet_tier",
+        "outlet_establishment_year AS outlet_year_opened",
+        f"CAST({as_of_year or 'year(current_date())'} - outlet_establishment_year AS INT) AS outlet_age_years",
+    ]
 
 
 def stage_listings(clean: DataFrame, as_of_year: int | None = DEFAULT_AS_OF_YEAR) -> DataFrame:
     """Clean listing rows (C) -> staged rows (S): renamed, decimals fixed, store age added."""
-    return clean.select(
-        F.col("item_identifier").alias("item_id"),
-        F.col("outlet_identifier").alias("outlet_id"),
-        F.col("item_type").alias("item_category"),
-        F.col("item_fat_content").alias("fat_content"),
-        to_decimal(F.col("item_weight"), 12, 3).alias("item_weight_kg"),
-        to_decimal(F.col("item_visibility"), 9, 4).alias("item_shelf_fraction"),
-        to_decimal(F.col("item_mrp"), 12, 2).alias("item_mrp"),
-        F.col("outlet_type"),
-        F.col("outlet_size"),
-        F.col("outlet_location_type").alias("outlet_tier"),
-        F.col("outlet_establishment_year").alias("outlet_year_opened"),
-        outlet_age(F.col("outlet_establishment_year"), as_of_year).alias("outlet_age_years"),
-    )
+    return clean.selectExpr(*staging_columns(as_of_year))
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str],

@@ -151,12 +151,12 @@ def check_row_count(source: DataFrame, raw: DataFrame, clean: DataFrame) -> Data
 # ---- the gate after cleaning -------------------------------------------------------------
 
 class QualityGateError(RuntimeError):
-    """Raised when any post-cleaning check fails; names every failed check."""
+    """Raised when any post-cleaning check fails; names every failed check and keeps all result rows."""
 
-    def __init__(self, failed: list[tuple[str, str, int]]):
+    def __init__(self, failed: list[tuple[str, str, int]], rows: list):
         names = ", ".join(f"{rule}({col})={n}" for rule, col, n in failed)
         super().__init__(f"clean quality gate failed: {names}")
-        self.failed = failed
+        self.failed, self.rows = failed, rows
 
 
 def clean_quality_gate(raw: DataFrame, clean: DataFrame, table: str = "clean_sales") -> DataFrame:
@@ -186,7 +186,7 @@ def enforce_gate(report: DataFrame) -> list:
     rows = report.collect()
     failed = [(r["rule"], r["column_name"], r["failures"]) for r in rows if not r["passed"]]
     if failed:
-        raise QualityGateError(failed)
+        raise QualityGateError(failed, rows)
     return rows
 
 

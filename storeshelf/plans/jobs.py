@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeshelf import schema
-from storeshelf.operators import approx, changes, learning, models, profiling, quality
+from storeshelf.operators import approx, changes, learning, models, profiling
 from storeshelf.plans import refresh
 from storeshelf.plans.marts import layers, layers_from_raw
 from storeshelf.plans.queries import AS_OF_YEAR
-from storeshelf.session import work_dir
+from storeshelf.session import lasting_dir, work_dir
 from storeshelf.sources import incremental, jdbc
 from storeshelf.sources import listings as src
 from storeshelf.sources import tables
@@ -87,28 +87,20 @@ def fact_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---- publishing, reports and the nightly run --------------------------------------------------
 
-def _published(spark: SparkSession, data_dir: str, name: str) -> tuple[str, DataFrame]:
-    """A new run folder and the clean rows stored in it (the table the staging view reads)."""
-    root = work_dir(spark, name)
-    clean = tables.full_refresh(layers(spark, data_dir, AS_OF_YEAR).clean, f"{root}/clean_listings")
-    return root, clean
-
-
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish staging and the marts from the clean rows; one row per published relation."""
-    root, clean = _published(spark, data_dir, "publish_layers")
-    return refresh.publish_layers(spark, clean, f"{root}/marts", AS_OF_YEAR)
+    return refresh.publish_layers(spark, layers(spark, data_dir, AS_OF_YEAR).clean,
+                                  lasting_dir(spark, "marts"), as_of_year=AS_OF_YEAR)
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the marts, then compute and store all sixteen reports from that snapshot."""
-    root, clean = _published(spark, data_dir, "dashboard_refresh")
-    refresh.publish_layers(spark, clean, f"{root}/marts", AS_OF_YEAR)
-    return refresh.dashboard_refresh(spark, f"{root}/marts", f"{root}/reports")
+    publish_layers(spark, data_dir)
+    return refresh.dashboard_refresh(spark, lasting_dir(spark, "marts"), lasting_dir(spark, "reports"))
 
 
 def nightly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    root = work_dir(spark, "nightly_refresh")
+    root = lasting_dir(spark, "nightly")
     return refresh.nightly_refresh(spark, src.read_listings(spark, data_dir),
                                    src.read_rule_catalog(spark, data_dir), root, AS_OF_YEAR)
 
@@ -123,7 +115,7 @@ def eda_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
         stored = tables.full_refresh(df, f"{root}/{name}")
         rows.append(stored.agg(F.count(F.lit(1)).cast("bigint").alias("rows"))
                     .select(F.lit(name).alias("section"), "rows",
-                            F.lit(f"{root}/{name}").alias("path")))
+                            F.lit(tables.current_version(spark, f"{root}/{name}") + "/rows").alias("path")))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -232,7 +224,7 @@ def merge_changed_pairs(spark: SparkSession, state_path: str, fact_path: str, pr
     marker; a merge that stops before that leaves the last version in force.
     """
     changed = spark.read.parquet(state_path).where(F.col("last_event_id").isNotNull())
-    base = spark.read.parquet(f"{fact_path}/base")
+    base = tables.read_current(spark, f"{fact_path}/base")
     rows = changes.merge_fact(changed.where(~F.col("deleted")).drop("bucket", "deleted"), base, products, outlets)
     pairs = changed.select(*PAIR).join(rows, PAIR, "left").withColumn("deleted", F.col("fact_key").isNull())
     tables.publish_version(spark, f"{fact_path}/changes", {"pairs": pairs})
@@ -240,7 +232,7 @@ def merge_changed_pairs(spark: SparkSession, state_path: str, fact_path: str, pr
 
 def read_merged_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stored fact: base rows without changed pairs, and the changed pairs that are still listed."""
-    base = spark.read.parquet(f"{fact_path}/base")
+    base = tables.read_current(spark, f"{fact_path}/base")
     version = tables.current_version(spark, f"{fact_path}/changes")
     if version is None:
         return base
@@ -291,9 +283,13 @@ def outlet_size_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_test_suite_published(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared tests run against published marts (as the nightly run does after a pass)."""
-    root, clean = _published(spark, data_dir, "model_tests")
-    refresh.publish_layers(spark, clean, f"{root}/marts", AS_OF_YEAR)
-    marts = refresh.read_published(spark, f"{root}/marts")
-    relations = {"stg_sales": spark.table("stg_sales"), **marts}
-    return quality.model_test_suite(relations, src.read_rule_catalog(spark, data_dir))
+    """Publish the audited listings after a passing gate and test what other sessions then read.
+
+    No rows if the gate fails; what was published before stays.
+    """
+    audited = src.read_listings(spark, data_dir, "listings_audited")
+    results = refresh.nightly_refresh(spark, audited, src.read_rule_catalog(spark, data_dir),
+                                      lasting_dir(spark, "audited"), AS_OF_YEAR, "storeshelf_audited")
+    return results.where("rule_id IS NOT NULL").select(
+        "rule_id", F.col("table_name").alias("model_name"), "column_name", F.col("rule").alias("test_name"),
+        "failures", "passed")

@@ -58,3 +58,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder for one run of job `name` under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/storeshelf/{name}/{uuid.uuid4().hex}"
+
+
+def lasting_dir(spark: SparkSession, name: str) -> str:
+    """The folder that every run of job `name` shares, in any session with the same spark.checkpoint.dir."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return f"{base.rstrip('/')}/storeshelf/{name}"

@@ -19,9 +19,9 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Snapshot rows as delivered, read with the declared schema."""
-    return spark.read.schema(schema.LISTINGS_SOURCE).parquet(table_path(data_dir, "listings"))
+def read_listings(spark: SparkSession, data_dir: str, table: str = "listings") -> DataFrame:
+    """Snapshot rows as delivered, read with the declared schema; also from another table of such rows."""
+    return spark.read.schema(schema.LISTINGS_SOURCE).parquet(table_path(data_dir, table))
 
 
 def read_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,31 +80,61 @@ def raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return normalize_raw(read_listings(spark, data_dir))
 
 
-def read_listing_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_listing_csv(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Read stores' CSV snapshot files into raw listing rows (R).
 
-    Every field is read as text first so nothing is guessed; headers are matched
-    case-insensitively by name, tokens become NULL, then values are cast to the
-    declared types (a value that does not parse becomes NULL). The file name is
-    kept as source_file when the CSV has no such column. Quoted fields may hold
-    doubled quotes, commas and line breaks.
+    Each file's own header says which column a value belongs to, whatever the order and case of the
+    names; other columns are left out, absent ones are NULL, and source_file is then the file's name.
+    Quoted fields may hold doubled quotes, commas and line breaks, so one task reads a whole file, in a
+    stream. The job fails on a row with more or fewer fields than the first file's header, on a file
+    without a header, and on text in a number column that is no missing-value token.
     """
-    text = (spark.read.option("header", True).option("inferSchema", False)
-            .option("mode", "PERMISSIVE")
-            .option("escape", '"').option("multiLine", True).csv(path))
-    by_lower = {c.lower(): c for c in text.columns}
-    cols = []
-    for field in schema.RAW.fields:
-        src = by_lower.get(field.name)
-        if src is not None:
-            c = null_if_missing_token(F.col(f"`{src}`"))
-        elif field.name == "source_file":
-            c = F.input_file_name()
-        else:
-            c = F.lit(None).cast("string")
-        if not isinstance(field.dataType, T.StringType):
-            c = c.try_cast(field.dataType)
-            if isinstance(field.dataType, T.DoubleType):
-                c = null_if_nan(c)
-        cols.append(c.alias(field.name))
-    return text.select(*cols)
+    def files():
+        return (spark.read.option("escape", '"').option("multiLine", True)
+                .option("maxCharsPerColumn", -1).option("mode", "FAILFAST"))
+
+    width = len(files().csv(path).columns)
+    fields = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(width)])
+    names = schema.RAW_COLUMNS
+    text = files().schema(fields).csv(path).select("*", F.col("_metadata.file_path").alias("file"))
+    by_name = text.mapInArrow(_columns_by_header(names), ", ".join(f"`{c}` string" for c in [*names, "file"]))
+    return by_name.withColumn("source_file", F.coalesce("source_file", "file")).select(
+        *[_typed(f.name, f.dataType) for f in schema.RAW.fields])
+
+
+def _columns_by_header(names: list[str]):
+    """A function over Arrow batches that takes each file's first row as the names of its columns."""
+
+    def rename(batches):
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        file, places = None, {}
+        for batch in batches:
+            runs = pc.run_end_encode(batch.column(batch.num_columns - 1))
+            start = 0
+            for end, name in zip(runs.run_ends.to_pylist(), runs.values.to_pylist()):
+                rows, start = batch.slice(start, end - start), end
+                if name != file:
+                    file = name
+                    header = [(c[0].as_py() or "").removeprefix("\ufeff").lower() for c in rows.columns[:-1]]
+                    places = {n: header.index(n) for n in names if n in header}
+                    if names[0] not in places or len(set(header)) < len(header):
+                        raise ValueError(f"{file}: no header, or one with a repeated name: {header}")
+                    rows = rows.slice(1)
+                columns = [rows.column(places[n]) if n in places else pa.nulls(rows.num_rows, pa.string()) for n in names]
+                yield pa.RecordBatch.from_arrays([*columns, rows.column(rows.num_columns - 1)], [*names, "file"])
+
+    return rename
+
+
+def _typed(name: str, kind: T.DataType) -> "F.Column":
+    """A text column as `kind`; the job fails on text that stands for no such value."""
+    value = null_if_missing_token(F.col(name))
+    if isinstance(kind, T.StringType):
+        return value.alias(name)
+    whole = isinstance(kind, T.IntegerType)
+    sound = value.rlike(r"^[+-]?\d+(\.0*)?$" if whole else r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$|^[+-]?Infinity$")
+    number = value.cast("double").cast(kind) if whole else value.cast(kind)
+    problem = F.concat(F.lit(f"{name} is no number: "), F.substring(value, 1, 100), F.lit(" in "), "file")
+    return F.when(value.isNull(), F.lit(None)).when(sound, number).otherwise(
+        F.raise_error(problem).cast(kind)).alias(name)

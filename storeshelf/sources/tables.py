@@ -1,14 +1,15 @@
 """Table sinks: full-refresh writes with reconciliation, and versioned publishing.
 
-A full refresh replaces a table's rows and checks that the rows written equal
-the rows computed. Published layers go into a new version folder each time and
-become visible only when a commit marker is written, so readers always see a
-complete earlier version while a publish is running or after it failed.
+Every write goes into a new version folder and becomes visible only when a
+commit marker is written, so readers always see a complete earlier version
+while a write is running or after it failed. A full refresh does so for one
+table and can check the number of rows; published layers do so for several.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,35 +37,52 @@ def load_reconciliation(source: DataFrame, loaded: DataFrame) -> DataFrame:
         "status", F.when(F.col("source_rows") == F.col("loaded_rows"), "complete").otherwise("partial"))
 
 
-def full_refresh(df: DataFrame, path: str, *, expected_rows: int | None = None,
+def full_refresh(df: DataFrame, path: str, *, expected_rows: int | Callable[[], int] | None = None,
                  name: str | None = None) -> DataFrame:
-    """Overwrite the Parquet table at `path` with `df` and return the table as read back.
+    """Replace the table at `path` with `df` and return it as read back.
 
-    With `expected_rows` (typically a count of the source, which Parquet answers
-    from file footers), the written table is counted the same way and a
-    mismatch raises LoadMismatchError naming both counts.
+    The rows go to a new version folder, which becomes the table only when its marker is written. A
+    write that fails, or is stopped, leaves the old table in place. With `expected_rows` (a number, or
+    a function called after the write) the new version is counted before that, and a mismatch raises
+    LoadMismatchError naming both counts.
     """
-    spark = df.sparkSession
-    df.write.mode("overwrite").parquet(path)
-    table = spark.read.parquet(path)
-    if expected_rows is not None:
-        loaded = table.count()
-        if loaded != expected_rows:
-            raise LoadMismatchError(name or path, expected_rows, loaded)
-    return table
+
+    def check(written: dict[str, DataFrame]) -> None:
+        if expected_rows is not None:
+            expected = expected_rows() if callable(expected_rows) else expected_rows
+            if (loaded := written["rows"].count()) != expected:
+                raise LoadMismatchError(name or path, expected, loaded)
+
+    version = publish_version(df.sparkSession, path, {"rows": df}, check)
+    return df.sparkSession.read.parquet(f"{version}/rows")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The table that the last completed full refresh left at `path`."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no completed table at {path}")
+    return spark.read.parquet(f"{version}/rows")
 
 
-def publish_version(spark: SparkSession, root: str, tables: dict[str, DataFrame]) -> str:
+def publish_version(spark: SparkSession, root: str,
+                    tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]],
+                    check: Callable[[dict[str, DataFrame]], None] | None = None) -> str:
     """Write `tables` as a new version under `root`, then mark it published.
 
-    Returns the version folder. Until the marker exists, readers keep using the
-    previous version; a failure part-way leaves that version untouched.
+    A table can be a function of those written before it, so that it reads them instead of computing
+    them again. `check` gets the written tables and may raise. Returns the version folder. Until the marker exists,
+    readers keep using the previous version; a failure part-way leaves that version untouched.
     """
     existing = [int(v) for v in fs.list_dirs(spark, f"{root}/versions") if v.isdigit()]
     version = (max(existing) + 1) if existing else 1
     vdir = f"{root}/versions/{version:010d}"
+    written: dict[str, DataFrame] = {}
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{vdir}/{name}")
+        (df(written) if callable(df) else df).write.mode("errorifexists").parquet(f"{vdir}/{name}")
+        written[name] = spark.read.parquet(f"{vdir}/{name}")
+    if check:
+        check(written)
     fs.write_text(spark, f"{vdir}/_PUBLISHED", str(int(time.time() * 1000)))
     return vdir
 

@@ -30,7 +30,7 @@ def test_delisted_pairs_leave_the_fact_and_base_files_stay(spark, tmp):
     jobs.merge_changed_pairs(spark, f"{tmp}/changed", f"{tmp}/fact", marts.dim_product, marts.dim_outlet)
     fact = jobs.read_merged_fact(spark, f"{tmp}/fact")
     assert {r.item_id: float(r.item_mrp) for r in fact.collect()} == {"b": 20.0, "c": 10.0}
-    assert fact.columns == base.columns and sorted(spark.read.parquet(f"{tmp}/fact/base").inputFiles()) == files
+    assert fact.columns == base.columns and sorted(tables.read_current(spark, f"{tmp}/fact/base").inputFiles()) == files
 
 
 def test_value_moved_to_the_next_column_is_no_copy(spark):

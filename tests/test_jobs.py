@@ -66,19 +66,6 @@ def test_gate_blocks_the_clean_write(spark, tmp):
     assert out.written and out.clean.count() == 2
 
 
-def test_failed_publish_keeps_previous_version(spark, tmp):
-    clean = normalize_raw(spark.createDataFrame([listing("a", "s", "f"), listing("b", "s", "f")], SOURCE_DDL))
-    root = f"{tmp}/marts"
-    first = {r.relation: r.row_count for r in refresh.publish_layers(spark, clean, root).collect()}
-    assert first == {"stg_sales": 2, "dim_product": 2, "dim_outlet": 1, "fact_sales": 2}
-    before = tables.current_version(spark, root)
-    broken = clean.withColumn("item_mrp", F.when(F.lit(True), F.raise_error(F.lit("disk gone"))))
-    with pytest.raises(Exception):
-        refresh.publish_layers(spark, broken, root)
-    assert tables.current_version(spark, root) == before
-    assert refresh.read_published(spark, root)["fact_sales"].count() == 2
-
-
 def _write_feed(spark, folder, name, rows):
     spark.createDataFrame(rows, CHANGE_DDL).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
 

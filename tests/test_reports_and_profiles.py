@@ -12,6 +12,7 @@ from storeshelf.operators import reports
 from storeshelf.plans import jobs, queries
 from storeshelf.plans.marts import layers
 from storeshelf.plans.reference_sql import PROFILE_DESCRIBE_WITHOUT_TOP
+from storeshelf.sources import tables
 
 
 @pytest.fixture(scope="module")
@@ -61,19 +62,19 @@ def test_model_test_suite_brute_force(spark, small):
 def test_dashboard_stores_every_report(spark, small, tmp):
     from storeshelf.plans import refresh
     clean = layers(spark, small).clean
-    refresh.publish_layers(spark, clean, f"{tmp}/marts")
+    refresh.publish_layers(spark, clean, f"{tmp}/marts", "dashboard_test")
     kpis = refresh.dashboard_refresh(spark, f"{tmp}/marts", f"{tmp}/reports").collect()
     assert kpis == queries.executive_kpis(spark, small).collect()
     expected = {"price_tier_breakdown": queries.price_tier_breakdown, "top_categories": queries.top_categories,
                 "category_leaders": queries.category_leaders, "tier_mix_pivot": queries.tier_mix_pivot,
                 "shelf_vs_price": queries.shelf_vs_price, "best_outlet_profile": queries.best_outlet_profile}
     for name in reports.BASE_REPORTS + reports.DERIVED_REPORTS:
-        stored = spark.read.parquet(f"{tmp}/reports/{name}").collect()
+        stored = tables.read_current(spark, f"{tmp}/reports/{name}").collect()
         if name in expected:
             assert not diff(stored, expected[name](spark, small).collect()), name
     # A republish during or after the run does not change the stored snapshot.
-    refresh.publish_layers(spark, clean.limit(10), f"{tmp}/marts")
-    assert spark.read.parquet(f"{tmp}/reports/executive_kpis").collect() == kpis
+    refresh.publish_layers(spark, clean.limit(10), f"{tmp}/marts", "dashboard_test")
+    assert tables.read_current(spark, f"{tmp}/reports/executive_kpis").collect() == kpis
 
 
 def test_nightly_refresh_stops_at_the_gate(spark, small):
@@ -92,7 +93,7 @@ def test_nightly_refresh_publishes_and_tests_when_the_gate_passes(spark, tmp):
     listings = spark.createDataFrame(rows, ddl)
     catalog = queries.src.read_rule_catalog(spark, os.path.join(data_root(), "sf0.001"))
     from storeshelf.plans import refresh
-    out = refresh.nightly_refresh(spark, listings, catalog, tmp).collect()
+    out = refresh.nightly_refresh(spark, listings, catalog, tmp, database="nightly_test").collect()
     assert len(out) == 57 and all(r.passed for r in out)
 
 
