@@ -11,58 +11,49 @@ by text.
 
 from __future__ import annotations
 
-import os
-import re
+import json
 import zlib
 from functools import lru_cache
 
 import numpy as np
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storeshelf.llm.bpe import PLAIN, plain_pattern
+from storeshelf.llm.bpe import byte_symbols
 from storeshelf.llm.text import map_batches
 
 BLOCK_TOKENS = 1 << 18
-CACHED_WORDS = 400_000
 # How byte-level vocabularies cut texts into words.
-PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?[\p{L}]+| ?[\p{N}]+| ?[^\s\p{L}\p{N}]+|[\s]+(?![^\s])|[\s]+"
+PIECE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 SCHEMA = ("part bigint, block bigint, width bigint, n_tokens bigint, doc_ids array<bigint>, "
           "ends array<bigint>, bits binary")
 
 
 class ByteBpe:
-    """The tokenizers library's encoder, with the ids of frequent words kept."""
+    """Encoder for the byte-level vocabulary in a file of the tokenizers library, with that library's ids.
+
+    tiktoken merges by the same ranks in half the time. Its pattern matcher gives up on about a million
+    blanks in a row; texts with such runs go to the tokenizers library.
+    """
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs the tasks side by side
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
-        self.size = self.tokenizer.get_vocab_size()
-        special = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
-        self.special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self.pieces = regex.compile(PIECE.replace(r"\s", r"\p{White_Space}"))
-        self.plain_pieces = plain_pattern(PIECE)
-        self.cache: dict[str, bytes] = {}
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        cut = [self.cut(t) for t in texts]
-        new = list({w for words in cut for w in words if w not in self.cache})
-        found = {w: np.array(e.ids, dtype="<u4").tobytes() for w, e in
-                 zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False))}
-        if len(self.cache) + len(found) <= CACHED_WORDS:
-            self.cache.update(found)
-            found = self.cache
-        get = self.cache.get
-        return [np.frombuffer(b"".join([get(w) or found[w] for w in words]), dtype="<u4") for words in cut]
-
-    def cut(self, text: str) -> list[str]:
-        find = (self.plain_pieces if PLAIN.fullmatch(text) else self.pieces).findall
-        if "<|" not in text or not self.special:
-            return find(text)
-        return [w for i, part in enumerate(self.special.split(text)) for w in ([part] if i % 2 else find(part))]
+        import tiktoken
+        with open(path, encoding="utf-8") as f:
+            spec = json.load(f)
+        special = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        byte = {symbol: i for i, symbol in enumerate(byte_symbols())}
+        ranks = {bytes(byte[c] for c in s): i for s, i in spec["model"]["vocab"].items() if s not in special}
+        self.path = path
+        self.fast = tiktoken.Encoding("byte_bpe", pat_str=PIECE, mergeable_ranks=ranks, special_tokens=special)
+        self.size = self.fast.n_vocab
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            from tokenizers import Tokenizer
+            return np.array(Tokenizer.from_file(self.path).encode(text, add_special_tokens=False).ids, dtype=np.uint32)
 
 
 @lru_cache(maxsize=2)
@@ -109,17 +100,15 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str, end_id: int =
                 rows["ends"].append(ends)
                 rows["bits"].append(pack(np.concatenate(ids), width))
 
-            texts = batch["text"]
-            for at in range(0, len(texts), 256):
-                encoded = codec.encode([t or "" for t in texts[at:at + 256]])
-                for doc_id, tokens in zip(batch["doc_id"][at:at + 256], encoded):
-                    total += len(tokens) + 1
-                    doc_ids.append(doc_id)
-                    ends.append(total)
-                    ids += [tokens, end]
-                    if total >= BLOCK_TOKENS:
-                        close()
-                        doc_ids, ends, ids, total = [], [], [], 0
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                tokens = codec.encode(text or "")
+                total += len(tokens) + 1
+                doc_ids.append(doc_id)
+                ends.append(total)
+                ids += [tokens, end]
+                if total >= BLOCK_TOKENS:
+                    close()
+                    doc_ids, ends, ids, total = [], [], [], 0
             if doc_ids:
                 close()
             return rows

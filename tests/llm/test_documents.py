@@ -178,6 +178,15 @@ def test_token_files_round_trip(spark, tmp):
         start += len(ids)
 
 
+def test_byte_ids_equal_the_library(spark):
+    from tokenizers import Tokenizer
+    library, codec = Tokenizer.from_file(tokenizer("byte_bpe_50k.json")), token_files.ByteBpe(tokenizer("byte_bpe_50k.json"))
+    rng = np.random.default_rng(2)
+    parts = [" ", "\n", "\r\n", "\t", "\xa0", "\x1c", "\0", "a", "é", "'s", "1", ".", "日", "<|endoftext|>"]
+    for text in ["".join(rng.choice(parts, rng.integers(0, 15))) for _ in range(3000)] + [" " * 1_200_000 + "x"]:
+        assert codec.encode(text).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("width", [1, 7, 16, 17])
 def test_packed_ids_are_read_from_any_place(width):
     ids = np.random.default_rng(3).integers(0, 2**width, 1000).astype("<u4")
