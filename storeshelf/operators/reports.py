@@ -292,3 +292,20 @@ def category_shelf_share_by_format(fact: DataFrame, products: DataFrame, outlets
                        F.round(F.try_divide("space", F.col("n").cast("decimal(20,0)")), 4).cast("double").alias("avg_shelf"),
                        share(Window.partitionBy("outlet_type")).alias("share_of_format"),
                        share(Window.partitionBy(F.lit(1))).alias("share_of_total"))
+
+
+def planogram_misalignment(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Budget products with more shelf space in a store than its premium ones of the category have on average.
+
+    NULL is a category of its own. Sums and counts are compared, not rounded means.
+    """
+    rows = fact.join(products.select("product_key", "item_category"), "product_key").where("item_shelf_fraction IS NOT NULL")
+    premium = (rows.where("price_tier = 'Premium'")
+               .groupBy(F.col("outlet_id").alias("store"), F.col("item_category").alias("category"))
+               .agg(F.sum("item_shelf_fraction").alias("shelf"), F.count("*").alias("n")))
+    budget = rows.where("price_tier = 'Budget'")
+    return (budget.join(premium, (F.col("outlet_id") == F.col("store"))
+                        & F.col("item_category").eqNullSafe(F.col("category")))
+            .where(F.col("item_shelf_fraction") * F.col("n") > F.col("shelf"))
+            .select("outlet_id", "item_id", "item_category", "item_mrp", "item_shelf_fraction",
+                    (F.col("shelf").cast("double") / F.col("n")).alias("premium_avg_shelf")))

@@ -190,49 +190,62 @@ def outlet_change_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the feed into the bucketed state table and return the live pairs."""
+    """Stream the feed into the stored state and return the live pairs."""
     root = work_dir(spark, "listing_state_upsert")
-    fact = layers(spark, data_dir, AS_OF_YEAR).fact
-    change_feed.init_state(fact, f"{root}/state")
-    _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/staging",
-                                 f"{root}/ckpt_state", glob=FEED_FILE))
+    change_feed.init_state(layers(spark, data_dir, AS_OF_YEAR).fact, f"{root}/state")
+    _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/ckpt_state", glob=FEED_FILE))
     return change_feed.read_state(spark, f"{root}/state")
 
 
 def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the marts, stream the changes into the state, then publish the changed pairs beside the fact."""
+    """Store the marts, stream the changes into a state of their own, then publish the changed pairs beside the fact."""
     root = work_dir(spark, "fact_incremental_merge")
-    L = layers(spark, data_dir, AS_OF_YEAR)
-    products = tables.full_refresh(L.dim_product, f"{root}/dim_product")
-    outlets = tables.full_refresh(L.dim_outlet, f"{root}/dim_outlet")
-    fact = tables.full_refresh(models.fact_listings(L.staged, products, outlets), f"{root}/fact_sales/base")
-    change_feed.init_state(fact, f"{root}/state")
-    _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/staging",
-                                 f"{root}/ckpt_state", glob=FEED_FILE))
-    merge_changed_pairs(spark, f"{root}/state", f"{root}/fact_sales", products, outlets)
+    marts = write_star_schema(spark, data_dir, root)
+    change_feed.init_state(marts["fact_sales"].limit(0), f"{root}/state")
+    _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/ckpt_state", glob=FEED_FILE))
+    changed = change_feed.stored_state(spark, f"{root}/state", changed_only=True)
+    merge_changed_pairs(spark, changed, f"{root}/fact_sales", marts["dim_product"], marts["dim_outlet"])
     return read_merged_fact(spark, f"{root}/fact_sales")
 
 
+def _price_history(spark: SparkSession, data_dir: str, root: str, fact: DataFrame) -> DataFrame:
+    valid = changes.valid_changes(src.read_listing_changes(spark, data_dir))
+    return tables.full_refresh(changes.price_history(fact, valid), f"{root}/price_history")
+
+
+def listing_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every listing's price and shelf share over time as validity periods."""
+    return _price_history(spark, data_dir, lasting_dir(spark, "history"), layers(spark, data_dir, AS_OF_YEAR).fact)
+
+
+def daily_potential_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live listings and revenue potential per day and price tier."""
+    root = work_dir(spark, "daily_potential_trend")
+    marts = write_star_schema(spark, data_dir, root)
+    history = _price_history(spark, data_dir, root, marts["fact_sales"])
+    valid = changes.valid_changes(src.read_listing_changes(spark, data_dir))
+    return changes.potential_trend(history, valid, marts["dim_product"], marts["dim_outlet"])
+
+
 PAIR = ["item_id", "outlet_id"]
 
 
-def merge_changed_pairs(spark: SparkSession, state_path: str, fact_path: str, products: DataFrame,
+def merge_changed_pairs(spark: SparkSession, changed: DataFrame, fact_path: str, products: DataFrame,
                         outlets: DataFrame) -> None:
-    """Publish every pair changed since the base was written, with its new row or marked as deleted.
+    """Publish the new row of every changed pair, or that it is deleted. `changed`: their stored state.
 
     The base files stay as they are. The changes become visible at once with their version's
     marker; a merge that stops before that leaves the last version in force.
     """
-    changed = spark.read.parquet(state_path).where(F.col("last_event_id").isNotNull())
-    base = tables.read_current(spark, f"{fact_path}/base")
-    rows = changes.merge_fact(changed.where(~F.col("deleted")).drop("bucket", "deleted"), base, products, outlets)
+    base = tables.read_current(spark, fact_path)
+    rows = changes.merge_fact(changed.where(~F.col("deleted")).drop("deleted"), base, products, outlets)
     pairs = changed.select(*PAIR).join(rows, PAIR, "left").withColumn("deleted", F.col("fact_key").isNull())
     tables.publish_version(spark, f"{fact_path}/changes", {"pairs": pairs})
 
 
 def read_merged_fact(spark: SparkSession, fact_path: str) -> DataFrame:
     """The stored fact: base rows without changed pairs, and the changed pairs that are still listed."""
-    base = tables.read_current(spark, f"{fact_path}/base")
+    base = tables.read_current(spark, fact_path)
     version = tables.current_version(spark, f"{fact_path}/changes")
     if version is None:
         return base

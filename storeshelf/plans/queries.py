@@ -347,3 +347,9 @@ def valid_changes(spark, data_dir):
 
 def quarantined_changes(spark, data_dir):
     return changes.quarantined_changes(src.read_listing_changes(spark, data_dir))
+
+
+def planogram_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Budget products that get more shelf space than the store's premium products of their category."""
+    L = layers(spark, data_dir, AS_OF_YEAR)
+    return reports.planogram_misalignment(L.fact, L.dim_product)

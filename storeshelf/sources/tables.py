@@ -94,22 +94,3 @@ def current_version(spark: SparkSession, root: str) -> str | None:
         if fs.exists(spark, f"{vdir}/_PUBLISHED"):
             return vdir
     return None
-
-
-def bucket_of(*cols, buckets: int):
-    """Stable hash bucket of a key, used to partition tables that are merged in place."""
-    from pyspark.sql import functions as F
-    return F.pmod(F.xxhash64(*cols), F.lit(buckets)).cast("int")
-
-
-def overwrite_buckets(df: DataFrame, path: str, staging: str, bucket_col: str = "bucket") -> None:
-    """Replace only the bucket partitions present in `df` under `path`; others stay untouched.
-
-    The new contents are first materialised in `staging` (which also cuts the
-    lineage back to the table being replaced), then written with dynamic
-    partition overwrite.
-    """
-    df.write.mode("overwrite").partitionBy(bucket_col).parquet(staging)
-    spark = df.sparkSession
-    (spark.read.parquet(staging).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(bucket_col).parquet(path))

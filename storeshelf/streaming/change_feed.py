@@ -13,21 +13,22 @@ Three streaming jobs read the feed (Parquet files landing in a folder):
             when the watermark has passed it.
   state     merges valid changes into a price-and-shelf state table keyed by
             (product, store), resolved by event time whatever the arrival
-            order. The table is bucketed by key and each batch rewrites only
-            the buckets it touches.
+            order. A batch writes its own changes only; the base they apply
+            to is replaced from time to time.
 
 All three keep their progress in a checkpoint folder and resume from it.
 """
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeshelf import schema
 from storeshelf.operators import changes
-from storeshelf.sources import fs
-from storeshelf.sources.tables import bucket_of, overwrite_buckets
+from storeshelf.sources import fs, tables
 
 CHANGE_TABLE_SCHEMA = ("event_id bigint, event_time timestamp, arrival_time timestamp, op string, "
                        "item_identifier string, outlet_identifier string, item_mrp double, "
@@ -35,7 +36,6 @@ CHANGE_TABLE_SCHEMA = ("event_id bigint, event_time timestamp, arrival_time time
 QUARANTINE_SCHEMA = ("event_id bigint, event_time timestamp, arrival_time timestamp, op string, "
                      "item_identifier string, outlet_identifier string, item_mrp double, "
                      "item_visibility double, reason string")
-STATE_BUCKETS = 64
 
 
 def read_feed(spark: SparkSession, source: str, files_per_batch: int | None = None,
@@ -80,16 +80,19 @@ def _new_in_batch(batch: DataFrame) -> DataFrame:
 def ingest_batch(batch: DataFrame, batch_id: int, table_root: str) -> None:
     """Write one micro-batch of deduplicated changes: valid ones and quarantined ones.
 
-    Each batch goes to its own folder with overwrite, so a batch replayed after
-    a failure replaces exactly its own output.
+    Each batch goes to its own folder. A batch replayed after a failure replaces
+    what it left unfinished; finished folders keep their files, which a stream
+    over the change table may have read.
     """
     batch = (_new_in_batch(batch) if "first_seen" in batch.columns else batch).persist()
     try:
         classified = changes.classify_changes(batch)
         valid = classified.where(F.col("reason").isNull()).drop("reason")
         bad = classified.where(F.col("reason").isNotNull()).drop("is_late")
-        valid.write.mode("overwrite").parquet(f"{table_root}/changes/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{table_root}/quarantine/batch_id={batch_id}")
+        for rows, name in ((bad, "quarantine"), (valid, "changes")):
+            folder = f"{table_root}/{name}/batch_id={batch_id}"
+            if not fs.exists(batch.sparkSession, f"{folder}/_SUCCESS"):
+                rows.write.mode("overwrite").parquet(folder)
     finally:
         batch.unpersist()
 
@@ -201,40 +204,71 @@ def read_windows(spark: SparkSession, out_path: str) -> DataFrame:
 
 
 # ---- keyed state merge -----------------------------------------------------------------------
+#
+# The state is a base that never changes and one table of changes per micro-batch, each complete once
+# its marker is written. Reading applies the changes by event time, so the order of batches does not
+# matter. Compaction writes a new base and the names of the batches in it as one version. A stop at
+# any point leaves a complete earlier state, and the replayed batch finishes what was begun.
 
-def init_state(fact: DataFrame, state_path: str, buckets: int = STATE_BUCKETS) -> None:
-    """Store the listing fact as the starting state, bucketed by (product, store)."""
-    start = changes.starting_state(fact).withColumn("deleted", F.lit(False)).withColumn(
-        "bucket", bucket_of(F.col("item_id"), F.col("outlet_id"), buckets=buckets))
-    start.write.mode("overwrite").partitionBy("bucket").parquet(state_path)
+def init_state(fact: DataFrame, state_path: str) -> None:
+    """Store the listing fact as the starting state."""
+    base = changes.starting_state(fact).withColumn("deleted", F.lit(False))
+    none = fact.sparkSession.createDataFrame([], "batch string")
+    tables.publish_version(fact.sparkSession, state_path, {"base": base, "merged": none})
 
 
-def merge_state_batch(batch: DataFrame, batch_id: int, state_path: str, staging_root: str,
-                      buckets: int = STATE_BUCKETS) -> None:
-    """Merge one micro-batch of raw feed rows into the stored state.
+def merge_state_batch(batch: DataFrame, name: str, state_path: str, compact_after: int = 50) -> None:
+    """Add one micro-batch of raw feed rows to the stored state, unless it is there already.
 
-    Only buckets holding a changed pair are read and rewritten. Deleted pairs
-    stay as tombstones so that an older change arriving later cannot revive
-    them; replaying a batch leaves the table as it was.
+    Only the governing change of each changed pair is written, sorted by pair. When `compact_after`
+    batches have gathered, they are merged into a new base.
+    """
+    spark, target = batch.sparkSession, f"{state_path}/changes/{name}"
+    if tables.current_version(spark, target) is None:
+        latest = changes.governing_changes(changes.valid_changes(batch))
+        tables.full_refresh(latest.sortWithinPartitions("item_id", "outlet_id"), target)
+    if len(_waiting(spark, state_path)) >= compact_after:
+        compact_state(spark, state_path)
+
+
+def _waiting(spark: SparkSession, state_path: str) -> list[str]:
+    """Complete batches that the base does not hold yet."""
+    merged = spark.read.parquet(f"{tables.current_version(spark, state_path)}/merged")
+    done = {r.batch for r in merged.collect()}
+    return [b for b in fs.list_dirs(spark, f"{state_path}/changes")
+            if b not in done and tables.current_version(spark, f"{state_path}/changes/{b}")]
+
+
+def stored_state(spark: SparkSession, state_path: str, changed_only: bool = False) -> DataFrame:
+    """The state with deleted pairs as rows, or only the pairs that any change has touched."""
+    base = spark.read.parquet(f"{tables.current_version(spark, state_path)}/base")
+    if changed_only:  # a change outdates whatever a pair without one says
+        base = base.where(F.col("last_event_id").isNotNull())
+    waiting = _waiting(spark, state_path)
+    if not waiting:
+        return base
+    files = [f"{tables.current_version(spark, f'{state_path}/changes/{b}')}/rows" for b in waiting]
+    return changes.apply_changes(base, changes.latest_per_pair(spark.read.parquet(*files)), keep_tombstones=True)
+
+
+def compact_state(spark: SparkSession, state_path: str) -> None:
+    """Merge the waiting batches into a new base. Deleted pairs stay, so that late changes can't revive them."""
+    waiting = _waiting(spark, state_path)
+    merged = spark.read.parquet(f"{tables.current_version(spark, state_path)}/merged").union(
+        spark.createDataFrame([(b,) for b in waiting], "batch string"))
+    tables.publish_version(spark, state_path, {"base": stored_state(spark, state_path), "merged": merged})
+
+
+def start_state(spark: SparkSession, source: str, state_path: str, checkpoint: str, *,
+                files_per_batch: int | None = None, glob: str | None = None,
+                available_now: bool = True, compact_after: int = 50):
+    """Start the state-merge stream; `init_state` must have stored the starting state.
+
+    Batches are named after the checkpoint too, as a new checkpoint numbers its batches from 0 again.
     """
-    spark = batch.sparkSession
-    valid = changes.valid_changes(batch)
-    gov = changes.governing_changes(valid).withColumn(
-        "bucket", bucket_of(F.col("item_id"), F.col("outlet_id"), buckets=buckets))
-    touched = gov.select("bucket").distinct()
-    current = spark.read.parquet(state_path).join(touched, "bucket", "left_semi")
-    merged = changes.apply_changes(current, gov.drop("bucket"), keep_tombstones=True).withColumn(
-        "bucket", bucket_of(F.col("item_id"), F.col("outlet_id"), buckets=buckets))
-    overwrite_buckets(merged, state_path, f"{staging_root}/batch_id={batch_id}")
-
-
-def start_state(spark: SparkSession, source: str, state_path: str, staging_root: str,
-                checkpoint: str, *, files_per_batch: int | None = None, glob: str | None = None,
-                available_now: bool = True, buckets: int = STATE_BUCKETS):
-    """Start the state-merge stream; `init_state` must have stored the starting state with
-    the same number of buckets."""
+    stream = f"{zlib.crc32(checkpoint.encode()):08x}"
     writer = (read_feed(spark, source, files_per_batch, glob).writeStream
-              .foreachBatch(lambda df, bid: merge_state_batch(df, bid, state_path, staging_root, buckets))
+              .foreachBatch(lambda df, bid: merge_state_batch(df, f"{stream}-{bid:010d}", state_path, compact_after))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -242,6 +276,4 @@ def start_state(spark: SparkSession, source: str, state_path: str, staging_root:
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """Current listing state: live pairs only."""
-    return (spark.read.parquet(state_path).where(~F.col("deleted"))
-            .select("item_id", "outlet_id", "item_mrp", "item_shelf_fraction",
-                    "last_event_id", "updated_at"))
+    return stored_state(spark, state_path).where(~F.col("deleted")).drop("deleted")

@@ -12,25 +12,22 @@ from storeshelf.plans import jobs
 from storeshelf.plans.marts import layers_from_raw
 from storeshelf.sources import jdbc, tables
 from storeshelf.sources.listings import normalize_raw, read_listing_csv
-from storeshelf.streaming import change_feed
 
 
 def test_delisted_pairs_leave_the_fact_and_base_files_stay(spark, tmp):
     src = spark.createDataFrame([listing(i, "s1", "f1", mrp=10.0) for i in ("a", "b", "c")], SOURCE_DDL)
     marts = layers_from_raw(normalize_raw(src))
-    base = tables.full_refresh(marts.fact, f"{tmp}/fact/base")
+    base = tables.full_refresh(marts.fact, f"{tmp}/fact")
     files = sorted(base.inputFiles())
-    change_feed.init_state(base, f"{tmp}/state")
-    merged = (spark.read.parquet(f"{tmp}/state").where("item_id <> 'c'")
-              .withColumn("last_event_id", F.lit(1).cast("bigint"))
-              .withColumn("deleted", F.col("item_id") == "a")
-              .withColumn("item_mrp", F.lit(20).cast("decimal(12,2)")))
-    merged.write.parquet(f"{tmp}/changed")
+    changed = (changes.starting_state(base).where("item_id <> 'c'")
+               .withColumn("last_event_id", F.lit(1).cast("bigint"))
+               .withColumn("deleted", F.col("item_id") == "a")
+               .withColumn("item_mrp", F.lit(20).cast("decimal(12,2)")))
     assert jobs.read_merged_fact(spark, f"{tmp}/fact").count() == 3
-    jobs.merge_changed_pairs(spark, f"{tmp}/changed", f"{tmp}/fact", marts.dim_product, marts.dim_outlet)
+    jobs.merge_changed_pairs(spark, changed, f"{tmp}/fact", marts.dim_product, marts.dim_outlet)
     fact = jobs.read_merged_fact(spark, f"{tmp}/fact")
     assert {r.item_id: float(r.item_mrp) for r in fact.collect()} == {"b": 20.0, "c": 10.0}
-    assert fact.columns == base.columns and sorted(tables.read_current(spark, f"{tmp}/fact/base").inputFiles()) == files
+    assert fact.columns == base.columns and sorted(tables.read_current(spark, f"{tmp}/fact").inputFiles()) == files
 
 
 def test_value_moved_to_the_next_column_is_no_copy(spark):

@@ -107,17 +107,18 @@ def test_change_ingest_restarts_without_loss_or_repeats(spark, tmp):
     assert bag(change_feed.read_change_table(spark, f"{root}/tables")) == before
 
 
-def test_state_stream_matches_batch_state(spark, tmp):
+FACT = "item_id string, outlet_id string, item_mrp decimal(12,2), item_shelf_fraction decimal(9,4)"
+
+
+@pytest.mark.parametrize("compact_after", [50, 1])
+def test_state_stream_matches_batch_state(spark, tmp, compact_after):
     feed, root = f"{tmp}/feed", f"{tmp}/out"
     for i, part in enumerate(FEED):
         _write_feed(spark, feed, f"part-{i}", part)
-    fact = spark.createDataFrame([("i", "s", None, None), ("z", "s", None, None)],
-                                 "item_id string, outlet_id string, item_mrp decimal(12,2), "
-                                 "item_shelf_fraction decimal(9,4)")
-    change_feed.init_state(fact, f"{root}/state", buckets=4)
-    q = change_feed.start_state(spark, feed, f"{root}/state", f"{root}/staging", f"{root}/ckpt",
-                                files_per_batch=1, buckets=4)
-    q.awaitTermination()
+    fact = spark.createDataFrame([("i", "s", None, None), ("z", "s", None, None)], FACT)
+    change_feed.init_state(fact, f"{root}/state")
+    change_feed.start_state(spark, feed, f"{root}/state", f"{root}/ckpt", files_per_batch=1,
+                            compact_after=compact_after).awaitTermination()
     got = bag(change_feed.read_state(spark, f"{root}/state"))
     all_rows = spark.createDataFrame([r for part in FEED for r in part], CHANGE_DDL)
     want = bag(changes.listing_state(fact, changes.valid_changes(all_rows)))
@@ -125,6 +126,66 @@ def test_state_stream_matches_batch_state(spark, tmp):
     assert ("i", "s") not in {(k[0], k[1]) for k in got}     # deleted; the older upsert cannot revive it
 
 
+def test_state_survives_a_stop_at_any_step(spark, tmp, monkeypatch):
+    """Each run stops one write later than the run before; the batch is then replayed."""
+    fact = spark.createDataFrame([("i", "s", None, None), ("z", "s", None, None)], FACT)
+    all_rows = spark.createDataFrame([r for part in FEED for r in part], CHANGE_DDL)
+    want = bag(changes.listing_state(fact, changes.valid_changes(all_rows)))
+    change_feed.init_state(fact, f"{tmp}/state")
+    publish, write_text = tables.publish_version, tables.fs.write_text
+    left = [0]
+
+    def stop_or(step):
+        def run(*args):
+            if left[0] == 0:
+                raise InterruptedError
+            left[0] -= 1
+            return step(*args)
+        return run
+
+    monkeypatch.setattr(tables, "publish_version", stop_or(publish))
+    monkeypatch.setattr(tables.fs, "write_text", stop_or(write_text))
+    for i, part in enumerate(FEED):
+        for steps in range(5):  # before and after the changes, before and after the new base
+            left[0] = steps
+            try:
+                change_feed.merge_state_batch(spark.createDataFrame(part, CHANGE_DDL), str(i), f"{tmp}/state", 1)
+            except InterruptedError:
+                pass
+            change_feed.read_state(spark, f"{tmp}/state").count()
+    assert bag(change_feed.read_state(spark, f"{tmp}/state")) == want
+
+
+def test_price_history_and_trend(spark):
+    fact = spark.createDataFrame([("i", "s", None, None), ("z", "s", 2, 1), ("q", "s", 9, 1)], "item_id string, outlet_id "
+                                 "string, item_mrp int, item_shelf_fraction int").select(
+        "item_id", "outlet_id", F.col("item_mrp").cast("decimal(12,2)"), F.col("item_shelf_fraction").cast("decimal(9,4)"))
+    extra = [(8, T(2026, 1, 2), T(2026, 1, 2), "upsert", "z", "s", 40.0, 0.5),   # at midnight
+             (9, T(2026, 1, 2), T(2026, 1, 2), "upsert", "z", "s", 50.0, 0.5),   # the larger id counts
+             (10, T(2026, 1, 2, 9), T(2026, 1, 2, 9), "delete", "z", "s", None, None)]
+    valid = changes.valid_changes(spark.createDataFrame([r for part in [*FEED, extra] for r in part], CHANGE_DDL))
+    history = changes.price_history(fact, valid).cache()
+    moments = [T(2025, 12, 31), *[T(2026, 1, d, h) for d in range(1, 6) for h in (0, 9, 10, 12)]]
+    for at in moments:
+        covers = (F.col("valid_from").isNull() | (F.col("valid_from") <= at)) & (
+            F.col("valid_to").isNull() | (F.col("valid_to") > at))
+        assert bag(history.where(covers).select("item_id", "outlet_id", "item_mrp", "item_shelf_fraction", "event_id",
+                                                "valid_from")) == bag(changes.listing_state(fact, valid, at))
+    products = spark.createDataFrame([("i", "A"), ("j", "A"), ("z", "B"), ("k", "B")], "item_id string, price_tier string")
+    outlets = spark.createDataFrame([("s",), ("t",)], "outlet_id string")
+    got = {(r.day, r.price_tier): (r.listings, r.total_potential)
+           for r in changes.potential_trend(history, valid, products, outlets).collect()}
+    want, tier = {}, dict(map(tuple, products.collect()))
+    for day in range(1, 5):
+        until = T(2026, 1, day, 23, 59, 59)
+        for r in changes.listing_state(fact, valid, until).collect():
+            if r.item_id in tier:
+                n, total = want.get((until.date(), tier[r.item_id]), (0, None))
+                value = None if r.item_mrp is None else float(r.item_mrp * r.item_shelf_fraction)
+                want[until.date(), tier[r.item_id]] = (n + 1, total if value is None else (total or 0) + value)
+    assert got == {k: (n, None if t is None else float(int(t + 0.5))) for k, (n, t) in want.items()}
+
+
 def test_window_stream_matches_batch(spark, tmp):
     feed, root = f"{tmp}/feed", f"{tmp}/out"
     for i, part in enumerate(FEED):

@@ -159,3 +159,26 @@ def test_nightly_refresh_matches_reference_when_the_gate_passes(spark, tmp):
     want = duckdb_rows(NIGHTLY_REFRESH, tmp, tables=("listings", "rule_catalog"))
     assert len(got) == 57
     assert not diff(got, want)
+
+
+def test_last_day_of_the_trend_equals_the_merged_fact(spark, small):
+    trend = jobs.daily_potential_trend(spark, small).collect()
+    last = {r.price_tier: (r.listings, r.total_potential) for r in trend if r.day == max(t.day for t in trend)}
+    total = F.round(F.sum("weighted_revenue_potential"), 0).cast("double")
+    fact = jobs.fact_incremental_merge(spark, small)
+    assert last == {r[0]: (r[1], r[2]) for r in fact.groupBy("price_tier").agg(F.count("*"), total).collect()}
+
+
+def test_planogram_misalignment(spark, odd):
+    fact, products = layers(spark, odd).fact, layers(spark, odd).dim_product
+    category = {r.product_key: r.item_category for r in products.collect()}
+    rows = [r for r in fact.collect() if r.item_shelf_fraction is not None]
+    premium = {}
+    for r in rows:
+        if r.price_tier == "Premium":
+            premium.setdefault((r.outlet_id, category[r.product_key]), []).append(r.item_shelf_fraction)
+    means = {k: sum(v) / len(v) for k, v in premium.items()}
+    want = {(r.outlet_id, r.item_id): float(means[k]) for r in rows if r.price_tier == "Budget"
+            and (k := (r.outlet_id, category[r.product_key])) in means and r.item_shelf_fraction > means[k]}
+    got = queries.planogram_misalignment(spark, odd).collect()
+    assert {(r.outlet_id, r.item_id): r.premium_avg_shelf for r in got} == pytest.approx(want) and len(got) == len(want)
