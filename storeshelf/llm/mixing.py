@@ -95,7 +95,11 @@ def source_targets(sized: DataFrame, schedules: Sequence[tuple[float, float]], s
 
 
 def training_order(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The documents taken, once per copy, sorted by position."""
-    due = mixed.where("copies > 0").dropDuplicates(["doc_id"]).select("doc_id", F.explode("positions").alias("due"))
+    """The documents taken, once per copy, sorted by position.
+
+    Rows that share a doc_id all take the earliest of their positions, so that reruns agree.
+    """
+    due = (mixed.where("copies > 0").groupBy("doc_id").agg(F.min("positions").alias("positions"))
+           .select("doc_id", F.explode("positions").alias("due")))
     return (docs.join(due, docs["doc_id"] == due["doc_id"]).orderBy(due["due"], docs["doc_id"])
             .select([docs[c] for c in docs.columns]))

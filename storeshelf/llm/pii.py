@@ -138,16 +138,19 @@ def disclosing_terms(docs: DataFrame, spans: DataFrame, min_contexts: int = 3, t
 
 
 def find_personal_data(docs: DataFrame, min_contexts: int = 3, threshold: float = 0.8) -> DataFrame:
-    """The input rows with a column `pii_spans`: entities and disclosing terms, by start."""
-    columns = [c for c in docs.columns if c != "pii_spans"]
-    based = docs.select(*[docs[c] for c in columns], entity_spans(docs["text"]).alias("pii_spans"))
-    holders = based.where(F.size("pii_spans") > 0).select("doc_id", "text", F.col("pii_spans").alias("spans"))
-    terms = disclosing_terms(docs, holders, min_contexts, threshold)
-    joined = based.join(terms.withColumnRenamed("doc_id", "term_doc"), F.col("doc_id") == F.col("term_doc"), "left")
+    """The input rows with a column `pii_spans`: entities and disclosing terms, by start.
+
+    A column of that name is replaced; all others, whatever their names, stay as they are.
+    """
+    docs = docs.drop("pii_spans")
+    holders = (docs.select("doc_id", "text", entity_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0))
+    terms = disclosing_terms(docs, holders, min_contexts, threshold).select(F.col("doc_id").alias("term_doc"), "terms")
+    row = docs.select(F.struct("*").alias("doc"), entity_spans(F.col("text")).alias("pii_spans"))
+    joined = row.join(terms, F.col("doc.doc_id") == F.col("term_doc"), "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     spans = F.when(F.col("terms").isNull(), F.col("pii_spans")).otherwise(
-        F.array_sort(F.concat("pii_spans", matches(F.coalesce("text", F.lit("")), pattern, "term", 4))))
-    return joined.select(*columns, spans.alias("pii_spans"))
+        F.array_sort(F.concat("pii_spans", matches(F.coalesce("doc.text", F.lit("")), pattern, "term", 4))))
+    return joined.select("doc.*", spans.alias("pii_spans"))
 
 
 def count_kind(spans: Column, kind: str) -> Column:

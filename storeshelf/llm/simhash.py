@@ -11,14 +11,15 @@ pair by pair. Their fingerprints emit the full 64-bit ball; whoever shares one o
 within the radius for certain, so each is linked to the smallest one. No link is lost either way.
 
 Null and empty texts have fingerprint 0 and link like any other. Rows with a repeated doc_id are
-fingerprinted one by one.
+fingerprinted one by one; where a group keeps one document, rows of one doc_id with different texts are
+different documents. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeshelf.llm.components import connected_components
@@ -48,13 +49,17 @@ def fingerprint(text: str | None, shingle: int = 4) -> int:
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
     def make():
-        return lambda batch: {"doc_id": batch["doc_id"],
+        return lambda batch: {"doc_id": batch["doc_id"], "text_key": batch["text_key"],
                               "fp": [fingerprint(t, shingle) for t in batch["text"]]}
-    return map_batches(docs.select("doc_id", "text"), make, "doc_id bigint, fp bigint")
+    return map_batches(docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")), make,
+                       "doc_id bigint, text_key bigint, fp bigint")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """doc_id, fp and component_id (smallest doc_id reachable by links), one row per input row."""
+    """doc_id, text_key, fp, group and component_id (smallest doc_id reachable by links), one row per input row.
+
+    text_key is the text's hash; group is the smallest fingerprint of those linked.
+    """
     prints = stored(fingerprints(docs, shingle), "fingerprints")
     distinct = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
     groups = connected_components(fingerprint_links(distinct.select("fp"), max_bits))
@@ -63,9 +68,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
                 .agg(F.min("first_id").alias("component_id")))
     # Only fingerprints of several documents or with links need a name; others stand alone.
     named = (named.where("n > 1 or component is not null").join(smallest, "component", "left")
-             .select("fp", F.coalesce("component_id", "first_id").alias("component_id")))
+             .select("fp", F.coalesce("component", "fp").alias("group"),
+                     F.coalesce("component_id", "first_id").alias("component_id")))
     return prints.join(named, "fp", "left").select(
-        "doc_id", "fp", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "text_key", "fp", F.coalesce("group", "fp").alias("group"),
+        F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = 4, crowded: int = CROWDED) -> DataFrame:
@@ -76,8 +83,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4, crowded: int = CRO
     radius = (max_bits // 2 + 1) // 2
     variants = distinct.select("fp", F.explode(F.concat(
         _ball(low, 32, radius), F.transform(_ball(high, 32, radius), lambda v: v + F.lit(1 << 32)))).alias("variant"))
-    shared = stored(variants.withColumn("n", F.count("*").over(Window.partitionBy("variant"))).where("n > 1"),
-                    "variants")
+    counts = variants.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1")
+    shared = stored(variants.join(counts, "variant"), "variants")
     few = shared.where(F.col("n") <= crowded).groupBy("variant").agg(F.collect_list("fp").alias("fps"))
     checked = map_batches(few.select("fps"), lambda: lambda batch: _verify(batch["fps"], max_bits), "a bigint, b bigint")
     balls = (shared.where(F.col("n") > crowded).select("fp").distinct()
@@ -115,8 +122,21 @@ def _verify(groups: list[list[int]], max_bits: int) -> dict:
 
 
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """docs without near-duplicates: of each group the row of its smallest doc_id stays."""
-    gone = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    again = groups.where("doc_id = component_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    once = docs.join(gone.union(again), "doc_id", "left_anti")
-    return once.unionByName(docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)
+    """docs without near-duplicates: of each group one row of its smallest doc_id stays.
+
+    Rows without a doc_id stay as well, as nothing could be said about them by name.
+    """
+    row, groups = F.struct("doc_id", "text_key"), groups.where("doc_id is not null")
+    first = groups.groupBy("group").agg(F.min(row).alias("first"), F.count("*").alias("n")).where("n > 1")
+    members = groups.join(first, "group").withColumn("is_first", row == F.col("first"))
+    members = members.groupBy("doc_id", "text_key", "is_first").agg(F.count("*").alias("rows"))
+    gone = members.where(~F.col("is_first")).select("doc_id", "text_key")
+    again = members.where("is_first AND rows > 1").select("doc_id", "text_key")
+
+    def among(rows: DataFrame) -> Column:
+        return (docs["doc_id"] == rows["doc_id"]) & (F.xxhash64(docs["text"]) == rows["text_key"])
+
+    once = docs.join(listed := gone.union(again), among(listed), "left_anti")
+    # A row that repeats: its doc_id and text are the same, so any of them will do.
+    repeated = docs.join(again, among(again), "left_semi").withColumn("kept_text", F.xxhash64("text"))
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "kept_text"]).select(docs.columns))

@@ -1,15 +1,19 @@
 """Toxicity by compression distance.
 
-Two zstandard dictionaries are made, one from toxic and one from ordinary text. A window (one word in
-a fixed frame) speaks for toxicity if it compresses better with the toxic dictionary than with the
-ordinary one and holds a telling stretch of characters. Stretches have any length up to the whole
-word, so that insults built from common syllables are told apart in every script and language. How
-much more frequent its stretch is in toxic text is the window's weight. The sum over a document
-gives its score, through rates measured on labelled documents that the dictionaries have not seen.
-
-The training sample is bounded: at most `max_toxic` and `max_ordinary` labelled documents, those
-whose ids have the smallest hashes. Every document is scored over its whole text. Null and empty
-texts have no window and get the rate of such documents. Without toxic labels every score is 0.
+Two zstandard dictionaries are trained, one on toxic and one on ordinary text. Every word of a text is
+a window in a fixed frame, compressed once with each. What counts is how many bytes the toxic
+dictionary saves over the ordinary one. Labelled documents tell what a saving means for words of each
+length: its weight is the logarithm of how much more often toxic documents have such a window. The sum
+over a document gives its score, through rates measured on labelled documents that the dictionaries
+have not seen.
+
+The toxic dictionary is filled with the stretches of characters that are far more frequent in toxic
+text, as most of that text consists of ordinary words. Stretches have any length up to the whole word.
+
+The training sample is bounded: at most `max_toxic` and `max_ordinary` labelled documents, those whose
+ids have the smallest hashes, as sets of words. Every document is scored over its whole text. Null and
+empty texts have no window and get the rate of such documents. Repeated rows are scored one by one and
+extra columns are left alone. Without toxic labels every score is 0; no documents give no rows.
 """
 
 from __future__ import annotations
@@ -31,13 +35,14 @@ from storeshelf.llm.text import map_batches
 BEFORE, AFTER = bytes(range(1, 17)), b"\x11\x12\x13\x14\x15\x16\x17\x18\x19"
 SHORTEST = 4  # characters of a telling stretch; the spaces around a word count
 CACHED_WINDOWS = 300_000
+LONGEST, MOST_SAVED = 14, 9  # longer words and larger savings count as these
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     toxic: bytes
     ordinary: bytes
-    telling: dict[str, float]  # weight of each telling stretch
+    weights: dict[tuple[int, int], float]  # by a word's length and the bytes saved
     least: float  # sum of weights from which a document is likelier toxic than not
     rates: tuple[float, ...]  # without weight, under `least`, from there on, and from twice that on
 
@@ -49,9 +54,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, max_toxic: int = 1500,
     order = F.xxhash64("doc_id")
     sample = (known.where("toxic = 1").orderBy(order, "doc_id").limit(max_toxic)
               .union(known.where("toxic = 0").orderBy(order, "doc_id").limit(max_ordinary)))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-            .orderBy(order, "doc_id", "text").limit(2 * (max_toxic + max_ordinary)).collect())
-    rows = [(windows(r.text), r.toxic) for r in rows]
+    order_by = (order, "doc_id", "words")
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample.withColumnRenamed("toxic", "label")), "doc_id")
+    sets = map_batches(texts, lambda: lambda batch: {
+        "doc_id": batch["doc_id"], "label": batch["label"], "words": [b" ".join(sorted(windows(t))) for t in batch["text"]]},
+        "doc_id bigint, label int, words binary")
+    rows = [(set(r.words.split()), r.label) for r in
+            sets.orderBy(*order_by).limit(2 * (max_toxic + max_ordinary)).collect()]
     return fit([r for i, r in enumerate(rows) if i % 4], rows[::4])
 
 
@@ -63,10 +72,10 @@ def fit(train: list[tuple[set, int]], check: list[tuple[set, int]]) -> ToxicityM
     toxic, ordinary = ([w for w, y in train if y == k] for k in (1, 0))
     if not toxic or not ordinary:
         return ToxicityModel(b"", b"", {}, 1.0, (0.0,))
-    telling = telling_stretches(toxic, ordinary)
-    model = ToxicityModel(_toxic_dictionary(toxic, telling),
-                          _dictionary([b" ".join([b"", *sorted(d), b""]) for d in ordinary], 4096), telling, 1.0, (0.0,))
-    weight = window_weight(model)
+    dictionaries = (_toxic_dictionary(toxic, telling_stretches(toxic, ordinary)),
+                    _dictionary([b" ".join([b"", *sorted(d), b""]) for d in ordinary], 4096))
+    weights = saving_weights(savings(*dictionaries), toxic, ordinary)
+    weight = window_weight(ToxicityModel(*dictionaries, weights, 1.0, (0.0,)))
     sums = [(math.fsum(map(weight, ws)), y) for ws, y in check]
     right = {k / 4: sum((n >= k / 4) == bool(y) for n, y in sums) for k in range(4, 80)}
     least = max(right, key=right.get)  # of equally good ones the first, which finds most toxic documents
@@ -76,32 +85,41 @@ def fit(train: list[tuple[set, int]], check: list[tuple[set, int]]) -> ToxicityM
         ys = [y for n, y in sums if _band(n, least) == band]
         low = max(low, (sum(ys) + base) / (len(ys) + 1))
         rates.append(low)
-    return ToxicityModel(model.toxic, model.ordinary, telling, least, tuple(rates))
+    return ToxicityModel(*dictionaries, weights, least, tuple(rates))
+
+
+def saving_weights(saved, toxic: list[set], ordinary: list[set], least: float = 2.0, support: int = 3) -> dict:
+    """Log ratio of the shares of toxic and of ordinary documents with a window of that length and saving."""
+    here, there = (Counter(c for words in docs for c in {_kind(w, saved(w)) for w in words}) for docs in (toxic, ordinary))
+    ratios = {kind: math.log(n / len(toxic) / ((there[kind] + 1) / len(ordinary)))
+              for kind, n in here.items() if kind[1] > 0 and n >= support}
+    return {kind: r for kind, r in ratios.items() if r >= least}
+
+
+def _kind(word: bytes, saved: int) -> tuple[int, int]:
+    return min(len(word), LONGEST), min(saved, MOST_SAVED)
 
 
 def _band(total: float, least: float) -> int:
     return (total > 0) + (total >= least) + (total >= 2 * least)
 
 
-def telling_stretches(toxic: list[set], ordinary: list[set], ratio: float = 15, support: float = 0.02) -> dict[str, float]:
-    """Stretches of characters that are `ratio` times as frequent in toxic documents, with the ratio's logarithm.
+def telling_stretches(toxic: list[set], ordinary: list[set], ratio: float = 15, support: float = 0.02) -> set[str]:
+    """Stretches of characters that are `ratio` times as frequent in toxic documents.
 
     A stretch is as frequent as the shorter ones in it at most, so each length only looks where the one
     before was frequent.
     """
     here, there = ({f" {w.decode()} ": n for w, n in Counter(w for d in docs for w in d).items()}
                    for docs in (toxic, ordinary))
-    least, length, frequent, out = max(3, support * len(toxic)), SHORTEST, None, {}
+    least, length, frequent, out = max(3, support * len(toxic)), SHORTEST, None, set()
     while here:
         counts = _count(here, length, lambda s: frequent is None or (s[1:] in frequent and s[:-1] in frequent))
         frequent = {s for s, n in counts.items() if n >= least}
         here, there = ({x: n for x, n in words.items() if not frequent.isdisjoint(_stretches(x, length))}
                        for words in (here, there))
         usual = _count(there, length, frequent.__contains__)
-        for s in frequent:
-            times = counts[s] / len(toxic) / ((usual[s] + 1) / len(ordinary))
-            if times >= ratio:
-                out[s] = math.log(times)
+        out |= {s for s in frequent if counts[s] / len(toxic) >= ratio * (usual[s] + 1) / len(ordinary)}
         length += 1
     return out
 
@@ -119,7 +137,7 @@ def _count(words: dict[str, int], length: int, wanted) -> Counter:
     return out
 
 
-def _toxic_dictionary(toxic: list[set], telling: dict[str, float]) -> bytes:
+def _toxic_dictionary(toxic: list[set], telling: set[str]) -> bytes:
     """All that telling stretches cover of the words of toxic documents, the most frequent last."""
     lengths = sorted({len(s) for s in telling}, reverse=True)
     covered: Counter = Counter()
@@ -146,8 +164,8 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b"".join(dict.fromkeys(samples))[:size]
 
 
-def window_weight(model: ToxicityModel):
-    """A function from a window to its weight: 0 unless the toxic dictionary saves bytes over the ordinary one."""
+def savings(toxic: bytes, ordinary: bytes):
+    """A function from a word to the bytes that the toxic dictionary saves over the ordinary one."""
     def compressor(content: bytes) -> zstandard.ZstdCompressor:
         data = zstandard.ZstdCompressionDict(content + BEFORE, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
         params = zstandard.ZstdCompressionParameters.from_level(
@@ -156,21 +174,23 @@ def window_weight(model: ToxicityModel):
         data.precompute_compress(compression_params=params)
         return zstandard.ZstdCompressor(dict_data=data, compression_params=params)
 
-    with_toxic, with_ordinary = compressor(model.toxic), compressor(model.ordinary)
-    lengths = sorted({len(s) for s in model.telling})
-    parts = {p for s in model.telling for p in _stretches(s, SHORTEST)}
-    cache: dict[bytes, float] = {}
+    with_toxic, with_ordinary = compressor(toxic), compressor(ordinary)
+
+    def saved(word: bytes) -> int:
+        framed = BEFORE + b" " + word + b" " + AFTER
+        return len(with_ordinary.compress(framed)) - len(with_toxic.compress(framed))
+
+    return saved
+
+
+def window_weight(model: ToxicityModel):
+    """A function from a word to the weight of what the toxic dictionary saves on it."""
+    saved, cache = savings(model.toxic, model.ordinary), {}
 
     def weight(word: bytes) -> float:
         found = cache.get(word)
         if found is None:
-            x, found = f" {word.decode()} ", 0.0
-            if not parts.isdisjoint([x[i:i + SHORTEST] for i in range(len(x) - SHORTEST + 1)]):
-                found = max((model.telling.get(s, 0.0) for k in lengths for s in _stretches(x, k)), default=0.0)
-            if found:
-                framed = BEFORE + b" " + word + b" " + AFTER
-                if len(with_toxic.compress(framed)) >= len(with_ordinary.compress(framed)):
-                    found = 0.0
+            found = model.weights.get(_kind(word, saved(word)), 0.0)
             if len(cache) < CACHED_WINDOWS:
                 cache[word] = found
         return found

@@ -74,6 +74,26 @@ def test_near_duplicates_of_odd_rows(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_repeated_ids_keep_their_different_texts(spark):
+    """doc_id 1 stands on a text of its own, twice, and on a copy of doc_id 0's; doc_id 2 heads two groups."""
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(40)) for w in ("red", "blue", "green", "grey"))
+    rows = [(0, one), (1, one), (1, two), (1, two), (2, three), (3, three), (2, four), (4, four), (None, one)]
+    docs = spark.createDataFrame([(i, t, "own", "g") for i, t in rows], "doc_id bigint, text string, text_key string, `group` string")
+    kept = simhash.keep_one_per_group(docs, simhash.near_duplicate_groups(docs))
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(0, one), (1, two), (2, three), (2, four), (None, one)}
+    assert kept.count() == 5
+
+
+def test_personal_data_beside_clashing_columns(spark):
+    docs = spark.createDataFrame([(i, f"Regards, Zorblatt z@b.org from {w} {w}s", [w], i, "x", "y") for i, w in enumerate(
+        ["Kent", "Essex", "Devon", "Dorset"])], "doc_id int, text string, terms array<string>, term_doc int, pii_spans string, doc string")
+    found = pii.find_personal_data(docs)
+    assert sorted(found.columns) == sorted(docs.columns)
+    assert [r.terms[0] for r in found.orderBy("doc_id").collect()] == ["Kent", "Essex", "Devon", "Dorset"]
+    assert {s.kind for r in found.collect() for s in r.pii_spans} >= {"email"}
+
+
 def test_mix_meets_targets_and_orders_by_demand(spark):
     texts = ["w " * (5 + i % 13) for i in range(900)] + ODD
     sources = ["a", "a", "a", "b", None, "c"] * 150 + ["a"] * len(ODD)
