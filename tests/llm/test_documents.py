@@ -3,6 +3,7 @@
 import hashlib
 import os
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -213,19 +214,43 @@ def test_packed_ids_are_read_from_any_place(width):
     assert (token_files.unpack(token_files.pack(ids, width), width, 13, 777) == ids[13:777]).all()
 
 
-def test_language_model_is_a_distribution_and_beats_unigrams(spark):
-    texts = ["a b a b a b c", "a b c", "b a", None, "a b zzz"]
-    docs = table(spark, texts)
-    rows = ngram_lm.score_documents(docs, F.col("doc_id") < 4).orderBy("doc_id").collect()
-    assert [r.n_tokens for r in rows] == [8, 4, 3, 1, 4] and {r.train_tokens for r in rows} == {16}
-    assert rows[4].n_known == 3
-    assert rows[3].base_score == pytest.approx(np.log10(4.5 / (16 + 0.5 * 5)))
-    # After "a", which was seen five times: all known words, the end and one unknown word.
-    probes = ["a", "a a", "a b", "a c", "a unknown"]
-    scored = ngram_lm.score_documents(docs.where("doc_id < 4").unionByName(
-        table(spark, probes).withColumn("doc_id", F.col("doc_id") + 100)), F.col("doc_id") < 4)
-    assert all(r.score < 0 for r in scored.collect())
-    assert ngram_lm.score_documents(docs.limit(0), F.lit(True)).count() == 0
+def plain_model(texts, order, mu=8.0):
+    """p(word | history) from a dictionary of all n-grams, and the vocabulary; None is an unknown word."""
+    counts, after = Counter(), Counter()
+    for text in texts:
+        words = ["<s>", *(text or "").lower().split(), "</s>"]
+        for i in range(1, len(words)):
+            counts[words[i],] += 1
+            for n in range(2, min(order, i + 1) + 1):
+                counts[tuple(words[i - n + 1:i + 1])] += 1
+                after[tuple(words[i - n + 1:i])] += 1
+    vocabulary = {k[0]: c for k, c in counts.items() if len(k) == 1}
+    total = sum(vocabulary.values())
+
+    def p(word, history):
+        value = (vocabulary[word] - 0.5 if word in vocabulary else 0.5 * len(vocabulary)) / total
+        for n in range(1, min(order - 1, len(history)) + 1):
+            state = tuple(history[-n:])
+            value = (counts[state + (word,)] + mu * value) / (after[state] + mu)
+        return value
+
+    return p, vocabulary
+
+
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_language_model_equals_plain_counts_and_sums_to_one(spark, order):
+    texts = ["a b a b a b c", "A b c", "b a", None, "c c a b c a b", "a b zzz", "a b a b c", "", "zzz"]
+    rows = ngram_lm.score_documents(table(spark, texts), F.col("doc_id") < 5, order).orderBy("doc_id").collect()
+    p, vocabulary = plain_model(texts[:5], order)
+    n, v = sum(vocabulary.values()), len(vocabulary)
+    for history in ([], ["<s>"], ["<s>", "a"], ["a", "b"], ["b", "a", "b"], ["c", "zzz"], ["zzz", "a"]):
+        assert sum(p(w, history) for w in [*vocabulary, None]) == pytest.approx(1)
+    for row, text in zip(rows, texts, strict=True):
+        words = ["<s>", *(text or "").lower().split(), "</s>"]
+        assert row.score == pytest.approx(sum(np.log10(p(words[i], words[:i])) for i in range(1, len(words))))
+        assert row.base_score == pytest.approx(sum(np.log10((vocabulary.get(w, 0) + 0.5) / (n + 0.5 * (v + 1))) for w in words[1:]))
+        assert (row.n_tokens, row.n_known, row.train_tokens) == (len(words) - 1, sum(w in vocabulary for w in words[1:]), n)
+    assert ngram_lm.score_documents(table(spark, texts).limit(0), F.lit(True), order).count() == 0
 
 
 def labelled(spark, n=240):
