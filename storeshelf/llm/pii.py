@@ -13,6 +13,8 @@ of evidence. Only DataFrame functions are used.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,28 +29,63 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 KINDS = ("email", "ip", "card", "phone")
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]?[0-9])"
-SPAN = "array<struct<start:int,kind_no:int,end:int,kind:string>>"
+FOUND = "array<struct<start:int,kind_no:int,end:int,kind:string,found:string>>"
 TERM = r"\p{L}{3,}"
 BANDS = 8  # pairs of minima by which near copies are found: nearly all at 3/4 common word triples, few under 1/10
 
 
+def using(value: Column, then: Callable[[Column], Column]) -> Column:
+    """then(value), with the value computed once however often `then` names it."""
+    return F.transform(F.array(value), then)[0]
+
+
+def walk(items: Column, out_type: str, step: Callable[..., Column], after: Callable[..., Column],
+         near: Callable[..., Column] | None = None) -> Column:
+    """Go through items in order with a position `at`, and return the list `out` that the steps made.
+
+    Adding to a list copies it, so that one long list would take the square of its length. The items are
+    therefore taken 64 at a time: `after(at, chunk)` gives the position behind a chunk, and with these each
+    chunk makes a list of its own. `near(at, chunk)` may give what the steps of a chunk need to see.
+    """
+    none = F.array().cast(out_type)
+
+    def chunk(part: Column, at: Column) -> Column:
+        begin = F.struct(at.alias("at"), none.alias("out"))
+        return using(near(at, part) if near else F.lit(None), lambda seen: F.aggregate(
+            part, begin, lambda acc, item: step(acc, item, seen, at), lambda acc: acc["out"]))
+
+    def every(chunks: Column) -> Column:
+        starts = F.aggregate(chunks, F.array(F.lit(0)), lambda at, part: F.concat(at, F.array(
+            after(F.element_at(at, -1), part))))
+        return using(starts, lambda at: F.flatten(F.transform(chunks, lambda part, i: chunk(part, F.get(at, i)))))
+
+    return using(using(items, lambda all_items: F.transform(
+        F.sequence(F.lit(0), F.floor(F.size(all_items) / 64).cast("int")),
+        lambda i: F.slice(all_items, i * 64 + 1, 64))), every)
+
+
 def matches(text: Column, pattern: Column, kind: str, kind_no: int, valid=None) -> Column:
     """Spans of a pattern's matches, leftmost first and without overlap; those not valid are dropped."""
     found, gaps = F.regexp_extract_all(text, pattern, F.lit(0)), F.split(text, pattern, -1)
     steps = F.arrays_zip(F.transform(gaps, F.length).alias("gap"), found.alias("hit"))
     steps = F.filter(steps, lambda s: s["hit"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
 
-    def step(acc: Column, s: Column) -> Column:
+    def step(acc: Column, s: Column, *_) -> Column:
         begin = acc["at"] + s["gap"]
         end = begin + F.length(s["hit"])
         span = F.array(F.struct(begin.alias("start"), F.lit(kind_no).alias("kind_no"), end.alias("end"),
-                                F.lit(kind).alias("kind")))
-        spans = F.concat(acc["spans"], span)
+                                F.lit(kind).alias("kind"), s["hit"].alias("found")))
+        spans = F.concat(acc["out"], span)
         return F.struct(end.alias("at"), (spans if valid is None else
-                                          F.when(valid(s["hit"]), spans).otherwise(acc["spans"])).alias("spans"))
+                                          F.when(valid(s["hit"]), spans).otherwise(acc["out"])).alias("out"))
 
-    return F.aggregate(steps, start, step, lambda acc: acc["spans"])
+    return walk(steps, FOUND, step, lambda at, part: F.aggregate(
+        part, at, lambda end, s: end + s["gap"] + F.length(s["hit"])))
+
+
+def places(spans: Column) -> Column:
+    """The spans without the text that they cover."""
+    return F.transform(spans, lambda s: s.dropFields("found"))
 
 
 def _digits(hit: Column) -> Column:
@@ -67,8 +104,8 @@ def _luhn(hit: Column) -> Column:
 
 
 def entity_spans(text: Column) -> Column:
-    """Spans of the protected entities, by start and then by kind."""
-    none = F.array().cast(SPAN)
+    """Spans of the protected entities with the text found, by start and then by kind."""
+    none = F.array().cast(FOUND)
     number = text.rlike("[0-9]")
     kinds = [
         F.when(F.contains(text, F.lit("@")), matches(text, F.lit(EMAIL), "email", 0)),
@@ -100,8 +137,7 @@ def disclosing_terms(docs: DataFrame, spans: DataFrame, min_contexts: int = 3, t
     documents that hold both, wherever they stand; copies and near copies are one document.
     """
     spans = spans.withColumn("copy", F.xxhash64("text"))
-    entity = F.explode(F.array_distinct(F.transform("spans", lambda s: F.col("text").substr(
-        s["start"] + 1, s["end"] - s["start"]))))
+    entity = F.explode(F.array_distinct("spans.found"))
     holders = stored(spans.select("copy", entity.alias("entity")).groupBy("entity", "copy")
                      .agg(F.count("*").alias("rows")), "holders")
     # An entity in fewer texts than that can't have the evidence, so its documents need no further look.
@@ -145,11 +181,11 @@ def find_personal_data(docs: DataFrame, min_contexts: int = 3, threshold: float
     docs = docs.drop("pii_spans")
     holders = (docs.select("doc_id", "text", entity_spans(F.col("text")).alias("spans")).where(F.size("spans") > 0))
     terms = disclosing_terms(docs, holders, min_contexts, threshold).select(F.col("doc_id").alias("term_doc"), "terms")
-    row = docs.select(F.struct("*").alias("doc"), entity_spans(F.col("text")).alias("pii_spans"))
+    row = docs.select(F.struct("*").alias("doc"), places(entity_spans(F.col("text"))).alias("pii_spans"))
     joined = row.join(terms, F.col("doc.doc_id") == F.col("term_doc"), "left")
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
     spans = F.when(F.col("terms").isNull(), F.col("pii_spans")).otherwise(
-        F.array_sort(F.concat("pii_spans", matches(F.coalesce("doc.text", F.lit("")), pattern, "term", 4))))
+        F.array_sort(F.concat("pii_spans", places(matches(F.coalesce("doc.text", F.lit("")), pattern, "term", 4)))))
     return joined.select("doc.*", spans.alias("pii_spans"))
 
 
@@ -164,13 +200,20 @@ def span_list(spans: Column) -> Column:
 
 def sanitised(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; overlapping spans become one."""
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
+    def after(at: Column, part: Column) -> Column:
+        return F.greatest(at, F.array_max(F.transform(part, lambda s: s["end"])))
+
+    def near(at: Column, part: Column) -> Column:
+        # A substring is counted from the start of its text, so each chunk looks at its own stretch only.
+        return text.substr(at + 1, F.greatest(F.array_max(F.transform(part, lambda s: s["start"])) - at, F.lit(0)))
 
-    def step(acc: Column, s: Column) -> Column:
-        piece = F.concat(text.substr(acc["at"] + 1, s["start"] - acc["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
+    def step(acc: Column, s: Column, stretch: Column, begin: Column) -> Column:
+        piece = F.concat(stretch.substr(acc["at"] - begin + 1, s["start"] - acc["at"]),
+                         F.lit("["), F.upper(s["kind"]), F.lit("]"))
         return F.struct(F.greatest(acc["at"], s["end"]).alias("at"),
                         F.when(s["start"] >= acc["at"], F.concat(acc["out"], F.array(piece)))
                         .otherwise(acc["out"]).alias("out"))
 
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, lambda acc: F.concat(
-        F.array_join(acc["out"], ""), text.substr(acc["at"] + 1, F.length(text))))).otherwise(text)
+    rest = text.substr(F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.concat(F.array_join(walk(spans, "array<string>", step, after, near), ""), rest)
+                  ).otherwise(text)

@@ -164,6 +164,50 @@ def test_personal_data_spans_and_sanitised_text(spark):
     assert found[3].clean == "call [PHONE] or +12" and found[4].clean is None
 
 
+def plain_spans(text):
+    """Entities by plain patterns, one match after another."""
+    def luhn(digits):
+        return sum(sum(divmod(int(d) * (1 + i % 2), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    kinds = [("email", r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+             ("ip", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+             ("card", r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(re.sub("[^0-9]", "", m)) <= 19
+              and luhn(re.sub("[^0-9]", "", m))),
+             ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(re.sub("[^0-9]", "", m)) <= 15)]
+    return sorted((m.start(), no, m.end(), kind) for no, (kind, pattern, valid) in enumerate(kinds)
+                  for m in re.finditer(pattern, text or "") if valid(m[0]))
+
+
+def test_entities_equal_plain_patterns(spark):
+    """Addresses and numbers put together at random for the test."""
+    rng = np.random.default_rng(8)
+    parts = ["a.b@c.de", "@", ".", "x", " ", "-", "+1 (212) 555-0100", "10.0.0.", "255", "256", "4111 1111 1111 1111",
+             "+", "7", "é", "😀", "\n", "("]
+    texts = ["".join(rng.choice(parts, rng.integers(0, 4000))) for _ in range(150)] + [None, ""]
+    rows = table(spark, texts).select("text", pii.places(pii.entity_spans(F.col("text"))).alias("s")).withColumn(
+        "clean", pii.sanitised(F.col("text"), F.col("s"))).collect()
+    assert sum(len(r.s) > 64 for r in rows) > 20
+    for r in rows:
+        assert [tuple(s) for s in r.s] == plain_spans(r.text)
+        at, out = 0, []
+        for start, _, end, kind in plain_spans(r.text):
+            if start >= at:
+                out.append(f"{r.text[at:start]}[{kind.upper()}]")
+            at = max(at, end)
+        assert r.clean == (r.text and "".join(out) + r.text[at:])
+
+
+def test_a_text_of_many_addresses_takes_seconds(spark):
+    """100,000 addresses made up for the test."""
+    import time
+    docs = table(spark, [" ".join(f"u{i}@example.org or" for i in range(100_000))]).select(
+        "text", pii.entity_spans(F.col("text")).alias("s"))
+    begin = time.time()
+    row = docs.select(F.size("s").alias("n"), pii.sanitised(F.col("text"), F.col("s")).alias("clean")).collect()[0]
+    assert row.n == 100_000 and row.clean == " ".join(["[EMAIL] or"] * 100_000)
+    assert time.time() - begin < 60
+
+
 def test_terms_that_give_an_entity_away_are_found(spark):
     texts = [f"{w} zanzibar x{i} mail me@home.example {w}" for i, w in enumerate(["one", "two", "three", "four"])]
     texts += [f"common words only {i}" for i in range(60)] + ["zanzibar alone", "one two three"]
