@@ -181,6 +181,17 @@ def clean_quality_gate(raw: DataFrame, clean: DataFrame, table: str = "clean_sal
     return domain.unionByName(rest)
 
 
+def gate_failure_rows(clean: DataFrame) -> DataFrame:
+    """The cleaned rows that the gate's checks count, with the columns they fail on, for their senders to correct."""
+    fails = {"item_fat_content": F.col("item_fat_content").isNull() | ~F.col("item_fat_content").isin(FAT_LABELS),
+             "item_visibility": F.col("item_visibility") == 0,
+             "item_weight": F.col("item_weight").isNull(),
+             "outlet_size": F.col("outlet_size").isNull()}
+    failed = F.array_compact(F.array(*[F.when(wrong, F.lit(c)) for c, wrong in fails.items()]))
+    return clean.select("source_file", "outlet_identifier", "item_identifier", "item_type", "item_fat_content",
+                        failed.alias("failed_columns")).where(F.size("failed_columns") > 0)
+
+
 def enforce_gate(report: DataFrame) -> list:
     """Collect the (five-row) gate report and raise QualityGateError naming every failure."""
     rows = report.collect()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeshelf import schema
-from storeshelf.operators import approx, changes, learning, models, profiling
+from storeshelf.operators import approx, changes, learning, models, potential, profiling
 from storeshelf.plans import refresh
 from storeshelf.plans.marts import layers, layers_from_raw
 from storeshelf.plans.queries import AS_OF_YEAR
@@ -197,17 +197,30 @@ def listing_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return change_feed.read_state(spark, f"{root}/state")
 
 
-def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def _merge_feed(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:
     """Store the marts, stream the changes into a state of their own, then publish the changed pairs beside the fact."""
-    root = work_dir(spark, "fact_incremental_merge")
     marts = write_star_schema(spark, data_dir, root)
     change_feed.init_state(marts["fact_sales"].limit(0), f"{root}/state")
     _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/ckpt_state", glob=FEED_FILE))
     changed = change_feed.stored_state(spark, f"{root}/state", changed_only=True)
     merge_changed_pairs(spark, changed, f"{root}/fact_sales", marts["dim_product"], marts["dim_outlet"])
+    return marts
+
+
+def fact_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The listing fact after all changes of the feed."""
+    root = work_dir(spark, "fact_incremental_merge")
+    _merge_feed(spark, data_dir, root)
     return read_merged_fact(spark, f"{root}/fact_sales")
 
 
+def potential_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, how new listings, delistings, prices and shelf shares in the feed moved revenue potential."""
+    root = work_dir(spark, "potential_change_breakdown")
+    marts = _merge_feed(spark, data_dir, root)
+    return potential.change_breakdown(marts["fact_sales"], read_merged_fact(spark, f"{root}/fact_sales"), marts["dim_product"])
+
+
 def _price_history(spark: SparkSession, data_dir: str, root: str, fact: DataFrame) -> DataFrame:
     valid = changes.valid_changes(src.read_listing_changes(spark, data_dir))
     return tables.full_refresh(changes.price_history(fact, valid), f"{root}/price_history")

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from storeshelf import schema
 from storeshelf.functions.labels import FAT_LABELS, OUTLET_TIERS, OUTLET_TYPES
-from storeshelf.operators import (changes, cleaning, conflicts, deliveries, models, profiling,
-                                  quality, reports)
+from storeshelf.operators import (changes, cleaning, conflicts, deliveries, models, potential,
+                                  profiling, quality, reports)
 from storeshelf.plans.marts import layers
 from storeshelf.sources import listings as src
 
@@ -353,3 +353,31 @@ def planogram_misalignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Budget products that get more shelf space than the store's premium products of their category."""
     L = layers(spark, data_dir, AS_OF_YEAR)
     return reports.planogram_misalignment(L.fact, L.dim_product)
+
+
+def potential_sales_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, how well revenue potential ranks its products compared with reported sales."""
+    clean = layers(spark, data_dir, AS_OF_YEAR).clean
+    return potential.sales_agreement(clean.selectExpr(*models.staging_columns(AS_OF_YEAR), "item_outlet_sales"))
+
+
+def product_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All products by revenue potential, with the running share of the total."""
+    return potential.product_concentration(layers(spark, data_dir, AS_OF_YEAR).fact)
+
+
+def planogram_reallocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best use of each store's present shelf shares within every category."""
+    L = layers(spark, data_dir, AS_OF_YEAR)
+    return potential.planogram_reallocation(L.fact, L.dim_product)
+
+
+def gate_failure_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned rows that make the quality gate fail."""
+    return quality.gate_failure_rows(layers(spark, data_dir, AS_OF_YEAR).clean)
+
+
+def snapshot_feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per snapshot file, the listings that contradict the change feed."""
+    return deliveries.snapshot_feed_drift(src.raw_listings(spark, data_dir), src.read_listing_files(spark, data_dir),
+                                          _valid(spark, data_dir))

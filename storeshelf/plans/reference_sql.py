@@ -635,6 +635,80 @@ SELECT rule_id, model_name, test_name, column_name, failures, passed FROM suite
 WHERE (SELECT bool_and(passed) FROM gate)
 """
 
+POTENTIAL_SALES_AGREEMENT = _with(LAYERS) + f"""
+, s AS (SELECT outlet_identifier AS outlet_id, item_outlet_sales AS sales,
+               round({_dec('item_mrp', 12, 2)} * {_dec('item_visibility', 9, 4)}, 4) AS potential FROM clean),
+r AS (SELECT outlet_id,
+        rank() OVER (PARTITION BY outlet_id ORDER BY potential)
+          + (count(*) OVER (PARTITION BY outlet_id, potential) - 1) / 2.0 AS p,
+        rank() OVER (PARTITION BY outlet_id ORDER BY sales)
+          + (count(*) OVER (PARTITION BY outlet_id, sales) - 1) / 2.0 AS q
+      FROM s WHERE outlet_id IS NOT NULL AND potential IS NOT NULL AND sales IS NOT NULL)
+SELECT outlet_id, count(*) AS n_rows,
+       CASE WHEN min(p) < max(p) AND min(q) < max(q) THEN round(corr(p, q), 6) END AS rank_correlation
+FROM r GROUP BY outlet_id
+"""
+
+PRODUCT_CONCENTRATION = _with(LAYERS) + """
+, t AS (SELECT item_id, sum(weighted_revenue_potential) AS total FROM fact GROUP BY item_id),
+r AS (SELECT item_id, rank() OVER (ORDER BY total DESC) AS potential_rank,
+             CAST(sum(total) OVER (ORDER BY total DESC) AS DOUBLE) / CAST(sum(total) OVER () AS DOUBLE) AS share
+      FROM t WHERE total > 0)
+SELECT t.item_id, total, potential_rank, share FROM t LEFT JOIN r ON t.item_id = r.item_id
+"""
+
+PLANOGRAM_REALLOCATION = _with(LAYERS) + """
+, f AS (SELECT *, row_number() OVER (PARTITION BY outlet_id, item_category
+                    ORDER BY item_mrp DESC, item_shelf_fraction DESC, item_id) AS taker,
+                  row_number() OVER (PARTITION BY outlet_id, item_category
+                    ORDER BY item_shelf_fraction DESC, item_id) AS giver
+        FROM fp WHERE item_mrp IS NOT NULL AND item_shelf_fraction >= 0)
+SELECT a.outlet_id, a.item_id, a.item_category, a.item_mrp, a.item_shelf_fraction, b.item_shelf_fraction,
+       round(a.item_mrp * (b.item_shelf_fraction - a.item_shelf_fraction), 4)
+FROM f a JOIN f b ON a.outlet_id = b.outlet_id AND a.item_category IS NOT DISTINCT FROM b.item_category
+                 AND a.taker = b.giver
+"""
+
+GATE_FAILURE_ROWS = _with(LAYERS) + """
+SELECT * FROM (
+  SELECT source_file, outlet_identifier, item_identifier, item_type, item_fat_content,
+         list_filter([CASE WHEN coalesce(item_fat_content, '') NOT IN ('Low Fat', 'Regular') THEN 'item_fat_content' END,
+                      CASE WHEN item_visibility = 0 THEN 'item_visibility' END,
+                      CASE WHEN item_weight IS NULL THEN 'item_weight' END,
+                      CASE WHEN outlet_size IS NULL THEN 'outlet_size' END], lambda x: x IS NOT NULL) AS failed
+  FROM clean) WHERE len(failed) > 0
+"""
+
+SNAPSHOT_FEED_DRIFT = _with(LAYERS, CHANGES) + f"""
+, m AS (SELECT DISTINCT file_name, outlet_identifier, received_at FROM listing_files),
+r AS (SELECT row_number() OVER () AS row_id, * FROM raw),
+j AS (SELECT r.row_id, r.source_file, c.op,
+             {_dec('r.item_mrp', 12, 2)} <> {_dec('c.item_mrp', 12, 2)} AS price,
+             r.item_visibility <> 0 AND {_dec('r.item_visibility', 9, 4)} <> {_dec('c.item_visibility', 9, 4)} AS shelf,
+             row_number() OVER (PARTITION BY r.row_id ORDER BY c.event_time DESC, c.event_id DESC) AS rn
+      FROM r JOIN m ON r.source_file = m.file_name
+      JOIN ch_valid c ON c.item_identifier = r.item_identifier AND c.outlet_identifier = r.outlet_identifier
+                     AND c.event_time <= m.received_at)
+SELECT m.file_name, m.outlet_identifier, m.received_at, count(j.op), count(*) FILTER (j.op = 'delete'),
+       count(*) FILTER (j.op = 'upsert' AND price), count(*) FILTER (j.op = 'upsert' AND shelf)
+FROM m LEFT JOIN (SELECT * FROM j WHERE rn = 1) j ON m.file_name = j.source_file
+WHERE m.file_name IN (SELECT source_file FROM raw) GROUP BY ALL
+"""
+
+_STATE = "st AS (" + _state(None) + ")"
+_MERGED = "merged AS (" + FACT_INCREMENTAL_MERGE[len(_with(LAYERS, CHANGES, _STATE)):] + ")"
+POTENTIAL_CHANGE_BREAKDOWN = _with(LAYERS, CHANGES, _STATE, _MERGED) + """
+, a AS (SELECT * FROM fact WHERE item_mrp IS NOT NULL AND item_shelf_fraction IS NOT NULL),
+b AS (SELECT * FROM merged WHERE item_mrp IS NOT NULL AND item_shelf_fraction IS NOT NULL),
+j AS (SELECT coalesce(a.item_id, b.item_id) AS item_id, a.item_mrp AS p0, a.item_shelf_fraction AS s0,
+             b.item_mrp AS p1, b.item_shelf_fraction AS s1
+      FROM a FULL JOIN b ON a.item_id = b.item_id AND a.outlet_id = b.outlet_id)
+SELECT d.item_category, coalesce(sum(p0 * s0), 0), coalesce(sum(p1 * s1) FILTER (p0 IS NULL), 0),
+       -coalesce(sum(p0 * s0) FILTER (p1 IS NULL), 0), coalesce(sum((p1 - p0) * s0), 0),
+       coalesce(sum(p1 * (s1 - s0)), 0), coalesce(sum(p1 * s1), 0)
+FROM j JOIN dim_product d ON j.item_id = d.item_id GROUP BY d.item_category
+"""
+
 # Query name -> reference SQL.
 REFERENCE_SQL = {
     "listing_cleaning": CLEAN_LISTINGS,
@@ -702,5 +776,11 @@ REFERENCE_SQL = {
     "tier_crossing_changes": TIER_CROSSING_CHANGES,
     "outlet_change_windows": OUTLET_CHANGE_WINDOWS,
     "fact_incremental_merge": FACT_INCREMENTAL_MERGE,
+    "potential_sales_agreement": POTENTIAL_SALES_AGREEMENT,
+    "product_concentration": PRODUCT_CONCENTRATION,
+    "planogram_reallocation": PLANOGRAM_REALLOCATION,
+    "gate_failure_rows": GATE_FAILURE_ROWS,
+    "snapshot_feed_drift": SNAPSHOT_FEED_DRIFT,
+    "potential_change_breakdown": POTENTIAL_CHANGE_BREAKDOWN,
 }
 

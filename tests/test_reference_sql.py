@@ -76,6 +76,12 @@ QUERY_FUNCTIONS = {
     "tier_crossing_changes": queries.tier_crossing_changes,
     "outlet_change_windows": jobs.outlet_change_windows,
     "fact_incremental_merge": jobs.fact_incremental_merge,
+    "potential_sales_agreement": queries.potential_sales_agreement,
+    "product_concentration": queries.product_concentration,
+    "planogram_reallocation": queries.planogram_reallocation,
+    "gate_failure_rows": queries.gate_failure_rows,
+    "snapshot_feed_drift": queries.snapshot_feed_drift,
+    "potential_change_breakdown": jobs.potential_change_breakdown,
 }
 
 
