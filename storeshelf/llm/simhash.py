@@ -76,7 +76,11 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
 
 
 def fingerprint_links(distinct: DataFrame, max_bits: int = 4, crowded: int = CROWDED) -> DataFrame:
-    """Links `a`, `b` that connect whatever is connected by pairs within max_bits bits."""
+    """Links `a`, `b` that connect whatever is connected by pairs within max_bits bits.
+
+    Both joins on variants are sort-merge joins by hint: Spark takes exploded rows to be as few as the
+    fingerprints they come from, and would gather all of them on the driver for a broadcast.
+    """
     if max_bits % 2:
         raise ValueError("max_bits must be even: half the radius is a whole number of bits")
     low, high = F.col("fp").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("fp", 32)
@@ -84,12 +88,12 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4, crowded: int = CRO
     variants = distinct.select("fp", F.explode(F.concat(
         _ball(low, 32, radius), F.transform(_ball(high, 32, radius), lambda v: v + F.lit(1 << 32)))).alias("variant"))
     counts = variants.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1")
-    shared = stored(variants.join(counts, "variant"), "variants")
+    shared = stored(variants.hint("merge").join(counts, "variant"), "variants")
     few = shared.where(F.col("n") <= crowded).groupBy("variant").agg(F.collect_list("fp").alias("fps"))
     checked = map_batches(few.select("fps"), lambda: lambda batch: _verify(batch["fps"], max_bits), "a bigint, b bigint")
     balls = (shared.where(F.col("n") > crowded).select("fp").distinct()
              .select("fp", F.explode(_ball(F.col("fp"), 64, max_bits // 2)).alias("variant")))
-    certain = (balls.join(balls.groupBy("variant").agg(F.min("fp").alias("b"), F.count("*").alias("n"))
+    certain = (balls.hint("merge").join(balls.groupBy("variant").agg(F.min("fp").alias("b"), F.count("*").alias("n"))
                           .where("n > 1"), "variant").select(F.col("fp").alias("a"), "b"))
     return checked.union(certain).where("a <> b").distinct()
 

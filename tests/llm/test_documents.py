@@ -66,6 +66,23 @@ def test_fingerprint_links_match_all_pairs(spark, crowded):
     assert [named.get(int(x), int(x)) for x in fps] == fps[components(near)].tolist()
 
 
+def test_variants_are_never_broadcast(spark, monkeypatch):
+    """Exploded rows outnumber what the planner expects, and the driver would have to hold them all."""
+    plans = []
+
+    def stored(df, name):
+        df.collect()
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return df
+
+    monkeypatch.setattr(simhash, "stored", stored)
+    few = spark.range(40).select(F.col("id").alias("fp")).distinct()
+    links = simhash.fingerprint_links(few, 4, crowded=3)
+    links.collect()
+    plans.append(links._jdf.queryExecution().executedPlan().toString())
+    assert len(plans) == 2 and all("SortMergeJoin" in p and "BroadcastExchange" not in p for p in plans)
+
+
 def test_near_duplicates_of_odd_rows(spark):
     docs = table(spark, ODD)
     groups = simhash.near_duplicate_groups(docs)
