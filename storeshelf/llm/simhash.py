@@ -85,19 +85,27 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4, crowded: int = CRO
         raise ValueError("max_bits must be even: half the radius is a whole number of bits")
     low, high = F.col("fp").bitwiseAND(0xFFFFFFFF), F.shiftrightunsigned("fp", 32)
     radius = (max_bits // 2 + 1) // 2
-    variants = distinct.select("fp", F.explode(F.concat(
+    variants = _spread(distinct.select("fp")).select("fp", F.explode(F.concat(
         _ball(low, 32, radius), F.transform(_ball(high, 32, radius), lambda v: v + F.lit(1 << 32)))).alias("variant"))
     counts = variants.groupBy("variant").agg(F.count("*").alias("n")).where("n > 1")
     shared = stored(variants.hint("merge").join(counts, "variant"), "variants")
     few = shared.where(F.col("n") <= crowded).groupBy("variant").agg(F.collect_list("fp").alias("fps"))
     checked = map_batches(few.select("fps"), lambda: lambda batch: _verify(batch["fps"], max_bits), "a bigint, b bigint")
-    balls = (shared.where(F.col("n") > crowded).select("fp").distinct()
+    balls = (_spread(shared.where(F.col("n") > crowded).select("fp").distinct())
              .select("fp", F.explode(_ball(F.col("fp"), 64, max_bits // 2)).alias("variant")))
     certain = (balls.hint("merge").join(balls.groupBy("variant").agg(F.min("fp").alias("b"), F.count("*").alias("n"))
                           .where("n > 1"), "variant").select(F.col("fp").alias("a"), "b"))
     return checked.union(certain).where("a <> b").distinct()
 
 
+def _spread(fps: DataFrame) -> DataFrame:
+    """Deals fingerprints to all shuffle partitions: merged by their own small size, few tasks would make all variants.
+
+    The key is a hash, as Spark leaves out a repartition by the column that rows were grouped by.
+    """
+    return fps.repartition(int(fps.sparkSession.conf.get("spark.sql.shuffle.partitions")), F.xxhash64("fp"))
+
+
 def _ball(value: Column, width: int, radius: int) -> Column:
     """Array of all values that differ from this one in at most `radius` of the lowest `width` bits."""
     ball = F.array(value)
