@@ -22,8 +22,6 @@ from storeshelf.sources import listings as src
 from storeshelf.sources import tables
 from storeshelf.streaming import change_feed
 
-FEED_FILE = "listing_changes.parquet"
-
 
 # ---- ingest and cleaning ----------------------------------------------------------------------
 
@@ -163,11 +161,15 @@ def _run(query) -> None:
         raise query.exception()
 
 
+def _feed(data_dir: str) -> str:
+    """The change feed as a stream's source: one file, or a folder of files as Spark writes tables."""
+    return src.table_path(data_dir, "listing_changes")
+
+
 def _ingest_feed(spark: SparkSession, data_dir: str, name: str) -> str:
     """Run the ingest stream over everything available in the feed."""
     root = work_dir(spark, name)
-    _run(change_feed.start_ingest(spark, data_dir, f"{root}/tables", f"{root}/ckpt_ingest",
-                                  glob=FEED_FILE))
+    _run(change_feed.start_ingest(spark, _feed(data_dir), f"{root}/tables", f"{root}/ckpt_ingest"))
     return root
 
 
@@ -193,7 +195,7 @@ def listing_state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the feed into the stored state and return the live pairs."""
     root = work_dir(spark, "listing_state_upsert")
     change_feed.init_state(layers(spark, data_dir, AS_OF_YEAR).fact, f"{root}/state")
-    _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/ckpt_state", glob=FEED_FILE))
+    _run(change_feed.start_state(spark, _feed(data_dir), f"{root}/state", f"{root}/ckpt_state"))
     return change_feed.read_state(spark, f"{root}/state")
 
 
@@ -201,7 +203,7 @@ def _merge_feed(spark: SparkSession, data_dir: str, root: str) -> dict[str, Data
     """Store the marts, stream the changes into a state of their own, then publish the changed pairs beside the fact."""
     marts = write_star_schema(spark, data_dir, root)
     change_feed.init_state(marts["fact_sales"].limit(0), f"{root}/state")
-    _run(change_feed.start_state(spark, data_dir, f"{root}/state", f"{root}/ckpt_state", glob=FEED_FILE))
+    _run(change_feed.start_state(spark, _feed(data_dir), f"{root}/state", f"{root}/ckpt_state"))
     changed = change_feed.stored_state(spark, f"{root}/state", changed_only=True)
     merge_changed_pairs(spark, changed, f"{root}/fact_sales", marts["dim_product"], marts["dim_outlet"])
     return marts

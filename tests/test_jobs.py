@@ -110,6 +110,15 @@ def test_change_ingest_restarts_without_loss_or_repeats(spark, tmp):
 FACT = "item_id string, outlet_id string, item_mrp decimal(12,2), item_shelf_fraction decimal(9,4)"
 
 
+def test_feed_stored_as_a_folder_is_streamed(spark, tmp):
+    feed = spark.read.schema(schema.LISTING_CHANGES).parquet(f"{data_root()}/sf0.001/listing_changes.parquet")
+    feed.repartition(3).write.parquet(f"{tmp}/listing_changes.parquet")
+    valid = changes.valid_changes(feed)
+    assert jobs.change_stream_ingest(spark, tmp).count() == valid.count() > 0
+    days = valid.where("NOT is_late").select("outlet_identifier", F.to_date("event_time")).distinct()
+    assert jobs.outlet_change_windows(spark, tmp).count() == days.count()
+
+
 @pytest.mark.parametrize("compact_after", [50, 1])
 def test_state_stream_matches_batch_state(spark, tmp, compact_after):
     feed, root = f"{tmp}/feed", f"{tmp}/out"
