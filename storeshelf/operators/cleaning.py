@@ -5,7 +5,8 @@ joined back to the rows on the group key. Nothing is computed with a window
 over a group: with only a few product categories and store types, a window
 would put each whole category into a single task, while an aggregate combines
 partial results on every partition first. The statistics tables have one row
-per group, so adaptive execution broadcasts them once their size is measured.
+per group and are broadcast by hint: what Spark measures is the far larger
+partial results, and a shuffled join would sort a whole category in one task.
 
 Plain equality joins leave rows with a NULL group key without statistics,
 which is the intended behaviour: such rows are not imputed from other groups.
@@ -127,8 +128,8 @@ def clean_listings(raw: DataFrame, *, approximate_median: bool = False,
     outlets = group_mode(raw, "outlet_size", "outlet_type").select(
         F.col("outlet_type").alias("__ot"), F.col("mode_outlet_size").alias("__modal_size"))
 
-    joined = (raw.join(items, raw["item_type"] == items["__it"], "left")
-              .join(outlets, raw["outlet_type"] == outlets["__ot"], "left"))
+    joined = (raw.join(F.broadcast(items), raw["item_type"] == items["__it"], "left")
+              .join(F.broadcast(outlets), raw["outlet_type"] == outlets["__ot"], "left"))
     out = []
     for c in raw.columns:
         col = F.col(c)

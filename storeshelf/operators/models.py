@@ -108,7 +108,8 @@ def fact_listings(staged: DataFrame, products: DataFrame, outlets: DataFrame) ->
         ["item_id", "outlet_id"], ["item_mrp", "item_shelf_fraction", "item_weight_kg"])
     p = products.select("item_id", "product_key", "price_tier")
     o = outlets.select("outlet_id", "outlet_key", "outlet_type_rank")
-    return (pairs.join(p, "item_id").join(o, "outlet_id")
+    # One row per store; a shuffled join would sort all pairs of the central store in one task.
+    return (pairs.join(p, "item_id").join(F.broadcast(o), "outlet_id")
             .select(surrogate_key(F.col("item_id"), F.col("outlet_id")).alias("fact_key"),
                     "product_key", "outlet_key", "item_id", "outlet_id", "price_tier",
                     "outlet_type_rank", "item_mrp", "item_shelf_fraction", "item_weight_kg",

@@ -289,3 +289,19 @@ def test_forbidden_value_and_row_count_pass_and_fail(spark):
     assert (bad.failures, bad.passed) == (1, False)
     only_low = spark.createDataFrame([("Low Fat",)], "c string")
     assert quality.check_accepted_values(only_low, "t", "c", FAT_LABELS).collect()[0].passed
+
+
+def test_small_tables_are_broadcast_whatever_spark_expects(spark):
+    """Shuffled joins would sort a whole category, store type or store in one task."""
+    raw = raw_rows(spark, [("FDA1",)])
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        clean = cleaning.clean_listings(raw)
+        staged = models.stage_listings(raw)
+        marts = [df.localCheckpoint() for df in (models.dim_product(staged), models.dim_outlet(staged))]
+        fact = models.fact_listings(staged, *marts)
+        plans = [df._jdf.queryExecution().sparkPlan().toString() for df in (clean, fact)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert [(p.count("BroadcastHashJoin"), p.count("SortMergeJoin")) for p in plans] == [(2, 0), (1, 1)]
