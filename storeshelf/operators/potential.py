@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeshelf.operators.models import revenue_potential
-from storeshelf.session import checkpoint_dir
+from storeshelf.session import checkpoint_dir, shuffle_partitions
 
 
 def running_totals(df: DataFrame, by: list[str], order: list[Column], amounts: list[str]) -> DataFrame:
@@ -20,7 +20,7 @@ def running_totals(df: DataFrame, by: list[str], order: list[Column], amounts: l
     steps see the same slices; each slice is summed by itself and starts where the slices before it end.
     """
     checkpoint_dir(df.sparkSession)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = shuffle_partitions(df.sparkSession)
     slices = df.repartitionByRange(parts, *by, *order).withColumn("slice", F.spark_partition_id()).checkpoint()
     within = Window.partitionBy("slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     earlier = Window.partitionBy(*by).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,6 +12,7 @@ from storeshelf.functions.labels import FAT_LABELS, price_tier, surrogate_key
 from storeshelf.functions.values import to_decimal
 from storeshelf.operators import (approx, changes, cleaning, conflicts, deliveries, models,
                                   profiling, quality)
+from storeshelf.session import SLICE_BYTES, fit_shuffles, shuffle_partitions
 
 RAW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.RAW.fields)
 
@@ -305,3 +306,15 @@ def test_small_tables_are_broadcast_whatever_spark_expects(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert [(p.count("BroadcastHashJoin"), p.count("SortMergeJoin")) for p in plans] == [(2, 0), (1, 1)]
+
+
+def test_shuffles_grow_with_the_table(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    fit_shuffles(session, 8 * SLICE_BYTES)
+    assert shuffle_partitions(session) == 8
+    fit_shuffles(session, 900 * SLICE_BYTES)
+    fit_shuffles(session, 30 * SLICE_BYTES)
+    assert shuffle_partitions(session) == 900
+    rows = session.range(1000).groupBy(F.col("id") % 7).count()
+    assert ", 900), ENSURE_REQUIREMENTS" in rows._jdf.queryExecution().executedPlan().toString()
