@@ -12,7 +12,7 @@ from storeshelf.functions.labels import FAT_LABELS, price_tier, surrogate_key
 from storeshelf.functions.values import to_decimal
 from storeshelf.operators import (approx, changes, cleaning, conflicts, deliveries, models,
                                   profiling, quality)
-from storeshelf.session import SLICE_BYTES, fit_shuffles, shuffle_partitions
+from storeshelf.session import SLICE_BYTES, TASK_BYTES, fit_shuffles, shuffle_partitions
 
 RAW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.RAW.fields)
 
@@ -318,3 +318,21 @@ def test_shuffles_grow_with_the_table(spark):
     assert shuffle_partitions(session) == 900
     rows = session.range(1000).groupBy(F.col("id") % 7).count()
     assert ", 900), ENSURE_REQUIREMENTS" in rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_a_task_gets_a_bounded_share_of_a_table(spark, tmp):
+    """However large the table, and with a single core to deal it to."""
+    files, shuffles = TASK_BYTES
+    session = spark.newSession()
+    session.conf.set(shuffles, "1m")
+    fit_shuffles(session, 0)
+    assert (session.conf.get(files), session.conf.get(shuffles)) == (str(16 << 20), "1m")
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    noise = session.range(0, 6_000_000, 1, 4).select(F.xxhash64("id").alias("a"))
+    noise.write.parquet(f"{tmp}/rows.parquet")
+    fit_shuffles(session, 48 << 20)
+    rows = session.read.parquet(f"{tmp}/rows.parquet")
+    assert rows.rdd.getNumPartitions() >= 3
+    assert rows.repartition("a").rdd.getNumPartitions() >= 6
