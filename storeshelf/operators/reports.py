@@ -8,9 +8,10 @@ so their totals can differ slightly from summing the fact directly.
 
 All groupings are over a handful of labels, so Spark aggregates partially on
 every partition and shuffles only a few rows per group. Joins to a dimension
-are equi-joins on the surrogate key; the store dimension is small enough for
-adaptive execution to broadcast it, the product dimension is left to the
-planner (it grows with the catalogue).
+are equi-joins on the surrogate key; the store dimension has one row per store
+and is broadcast by hint, as a shuffled join would sort all rows of the central
+store in one task. The product dimension is left to the planner (it grows with
+the catalogue).
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ def _with_product(fact: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _with_outlet(fact: DataFrame, outlets: DataFrame) -> DataFrame:
-    return fact.join(outlets.select("outlet_key", "outlet_type", "outlet_tier", "outlet_size"),
+    return fact.join(F.broadcast(outlets.select("outlet_key", "outlet_type", "outlet_tier", "outlet_size")),
                      "outlet_key")
 
 
@@ -282,7 +283,7 @@ def category_shelf_share_by_format(fact: DataFrame, products: DataFrame, outlets
     shelf = F.col("item_shelf_fraction")
     rows = (fact.select("product_key", "outlet_key", "item_shelf_fraction")
             .join(products.select("product_key", "item_category"), "product_key")
-            .join(outlets.select("outlet_key", "outlet_type"), "outlet_key")
+            .join(F.broadcast(outlets.select("outlet_key", "outlet_type")), "outlet_key")
             .groupBy("item_category", "outlet_type").agg(F.sum(shelf).alias("space"), F.count(shelf).alias("n")))
 
     def share(of: Window) -> Column:

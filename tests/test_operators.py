@@ -11,7 +11,7 @@ from storeshelf import schema
 from storeshelf.functions.labels import FAT_LABELS, price_tier, surrogate_key
 from storeshelf.functions.values import to_decimal
 from storeshelf.operators import (approx, changes, cleaning, conflicts, deliveries, models,
-                                  profiling, quality)
+                                  profiling, quality, reports)
 from storeshelf.session import SLICE_BYTES, TASK_BYTES, fit_shuffles, shuffle_partitions
 
 RAW_DDL = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.RAW.fields)
@@ -336,3 +336,18 @@ def test_a_task_gets_a_bounded_share_of_a_table(spark, tmp):
     rows = session.read.parquet(f"{tmp}/rows.parquet")
     assert rows.rdd.getNumPartitions() >= 3
     assert rows.repartition("a").rdd.getNumPartitions() >= 6
+
+
+def test_reports_by_store_broadcast_the_stores(spark):
+    """A shuffled join would sort all rows of the central store in one task."""
+    staged = models.stage_listings(raw_rows(spark, [("FDA1",)]))
+    products, outlets, fact = (df.localCheckpoint() for df in models.star_schema(staged))
+    session_threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = [reports.outlet_profile(fact, outlets), reports.tier_by_outlet(fact, outlets),
+                 reports.category_shelf_share_by_format(fact, products, outlets)]
+        plans = [df._jdf.queryExecution().sparkPlan().toString() for df in found]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", session_threshold)
+    assert [(p.count("BroadcastHashJoin"), p.count("SortMergeJoin")) for p in plans] == [(1, 0), (1, 0), (1, 1)]
